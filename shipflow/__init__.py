@@ -6,3 +6,21 @@ forecast for every item and category in one distributed job.
 """
 
 __version__ = "0.1.0"
+
+
+def _pickle_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped fits and page parsing run in Python workers; pickling the package by value means
+    executors need no separate install of it.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_pickle_by_value()

@@ -31,3 +31,10 @@ def sheet_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shipment_row_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return sync.shipment_row_checks(read_table(spark, base_dir, "ship_rows"))
+
+
+def shipment_quarantine(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Write the flagged rows of the newest export to a quarantine table and return them."""
+    flagged = shipment_row_checks(spark, base_dir)
+    flagged.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
