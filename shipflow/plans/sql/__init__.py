@@ -1,7 +1,7 @@
 """DuckDB statements stating what some jobs return, used to cross-check them.
 
 Each ``NAME.sql`` states the result of the job of the same name over views named after the
-landed tables. ``{{shipments}}`` and ``{{inventory}}`` expand to the keyed tables' statements.
+landed tables. ``{{shipments}}``, ``{{inventory}}`` and the other fragments expand to shared statements.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 
 _HERE = os.path.dirname(__file__)
-_FRAGMENTS = ("shipments", "inventory", "hourly", "access_log")
+_FRAGMENTS = ("shipments", "parsed_rows", "inventory", "hourly", "access_log", "category_series")
 
 
 def _read(name: str) -> str:
@@ -18,11 +18,16 @@ def _read(name: str) -> str:
 
 
 def load_sql(name: str) -> str:
+    """The statement with every ``{{fragment}}`` expanded (fragments may use other fragments)."""
     text = _read(name)
-    for frag in _FRAGMENTS:
-        token = "{{" + frag + "}}"
-        if token in text:
-            text = text.replace(token, "(" + _read(f"_{frag}") + ")")
+    for _ in range(5):
+        before = text
+        for frag in _FRAGMENTS:
+            token = "{{" + frag + "}}"
+            if token in text:
+                text = text.replace(token, "(" + _read(f"_{frag}") + ")")
+        if text == before:
+            break
     return text
 
 

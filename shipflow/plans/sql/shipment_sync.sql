@@ -1 +1 @@
-SELECT * FROM {{shipments}}
+SELECT * FROM {{shipments}} s
