@@ -7,9 +7,10 @@ landed tables. ``{{shipments}}``, ``{{inventory}}`` and the other fragments expa
 from __future__ import annotations
 
 import os
+import re
 
 _HERE = os.path.dirname(__file__)
-_FRAGMENTS = ("shipments", "parsed_rows", "inventory", "hourly", "access_log", "category_series")
+_TOKEN = re.compile(r"\{\{(\w+)\}\}")
 
 
 def _read(name: str) -> str:
@@ -20,14 +21,11 @@ def _read(name: str) -> str:
 def load_sql(name: str) -> str:
     """The statement with every ``{{fragment}}`` expanded (fragments may use other fragments)."""
     text = _read(name)
-    for _ in range(5):
-        before = text
-        for frag in _FRAGMENTS:
-            token = "{{" + frag + "}}"
-            if token in text:
-                text = text.replace(token, "(" + _read(f"_{frag}") + ")")
-        if text == before:
+    for _ in range(10):
+        expanded = _TOKEN.sub(lambda m: "(" + _read(f"_{m.group(1)}") + ")", text)
+        if expanded == text:
             break
+        text = expanded
     return text
 
 
