@@ -175,12 +175,17 @@ def due_period_kpis(shipments: DataFrame) -> DataFrame:
 
 
 def sales_summary(shipments: DataFrame, items=None, categories=None) -> DataFrame:
-    """Boxes and amount per item and per category, ranked by amount (ties by name)."""
+    """Boxes and amount per item and per category, ranked by amount (ties by name).
+
+    Rows are summed once per (item, category) pair and both levels roll up from that aggregate.
+    """
     rows = filter_shipments(shipments, items, categories)
+    pairs = rows.groupBy("item", "category").agg(F.sum("boxes").alias("boxes"), F.sum("amount").alias("amount"))
     levels = []
     for level in ("item", "category"):
-        agg = (rows.where(F.col(level).isNotNull()).groupBy(F.col(level).alias("name"))
-               .agg(*measure_sums()).withColumn("level", F.lit(level)))
+        agg = (pairs.where(F.col(level).isNotNull()).groupBy(F.col(level).alias("name"))
+               .agg(sum0("boxes").alias("boxes"), sum0("amount", AMOUNT_TYPE).alias("amount"))
+               .withColumn("level", F.lit(level)))
         levels.append(agg)
     both = levels[0].unionByName(levels[1])
     ranked = number_rows(both, [F.col("amount").desc(), F.col("name").asc()], name="rank", group_by=["level"])
