@@ -311,8 +311,8 @@ def trend_line(daily_by_key: DataFrame, key: str = "category", date_col: str = "
     first = daily_by_key.groupBy(key).agg(F.min(date_col).alias("_d0"))
     x = F.datediff(F.col(date_col), F.col("_d0")).cast("double")
     rows = daily_by_key.join(first, key).withColumn("_x", x)
-    fit = rows.groupBy(key).agg(F.regr_slope(value, "_x").alias("_s"), F.regr_intercept(value, "_x").alias("_i"),
-                                F.avg(value).alias("_m"))
+    fit = rows.groupBy(key).agg(F.when(F.count_distinct("_x") >= 2, F.regr_slope(value, "_x")).alias("_s"),
+                                F.regr_intercept(value, "_x").alias("_i"), F.avg(value).alias("_m"))
     fit = fit.select(key, F.coalesce("_s", F.lit(0.0)).alias("slope"),
                      F.when(F.col("_s").isNull(), F.col("_m")).otherwise(F.col("_i")).alias("intercept"))
     return (rows.join(fit, key)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import intraday
-from ..sources.tables import read_table
+from ..sources.derived import stored_table
+from ..sources.tables import read_table, table_path
 
 
 def hourly_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return intraday.hourly_table(read_table(spark, base_dir, "hour_sheet"))
+    """The keyed hourly table, final state of the hourly upsert (stored once per landed sheet)."""
+    return stored_table(spark, "hourly", [table_path(base_dir, "hour_sheet")],
+                        lambda: intraday.hourly_table(read_table(spark, base_dir, "hour_sheet")))
 
 
 def hourly_vector(spark: SparkSession, base_dir: str) -> DataFrame:

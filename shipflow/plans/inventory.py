@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import inventory, sync
-from ..sources.tables import read_table
+from ..sources.derived import stored_table
+from ..sources.tables import read_table, table_path
 
 
 def inventory_table(spark: SparkSession, base_dir: str, keep_order: bool = False) -> DataFrame:
-    return sync.inventory_sync(read_table(spark, base_dir, "stock_rows"), keep_order=keep_order)
+    """The keyed inventory table with its rows' source order (stored once per export)."""
+    table = stored_table(spark, "inventory", [table_path(base_dir, "stock_rows")],
+                         lambda: sync.inventory_sync(read_table(spark, base_dir, "stock_rows"), keep_order=True))
+    return table if keep_order else table.select(*sync.INVENTORY_COLUMNS)
 
 
 def inventory_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory_table(spark, base_dir)
+    return sync.inventory_sync(read_table(spark, base_dir, "stock_rows"))
 
 
 def inventory_view(spark: SparkSession, base_dir: str, filters=None) -> DataFrame:

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import sync
-from ..sources.tables import read_table
+from ..sources.derived import stored_table
+from ..sources.tables import read_table, table_path
 
 
 def shipments_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed shipments table synced from the newest landed export."""
-    return sync.shipment_sync(read_table(spark, base_dir, "ship_rows"))
+    """The keyed shipments table synced from the newest landed export (stored once per export)."""
+    return stored_table(spark, "shipments", [table_path(base_dir, "ship_rows")],
+                        lambda: sync.shipment_sync(read_table(spark, base_dir, "ship_rows")), sort_by=["ship_date"])
 
 
 def shipment_sync(spark: SparkSession, base_dir: str) -> DataFrame:
-    return shipments_table(spark, base_dir)
+    return sync.shipment_sync(read_table(spark, base_dir, "ship_rows"))
 
 
 def upsert_all_pulls(spark: SparkSession, base_dir: str) -> DataFrame:
