@@ -11,8 +11,10 @@ checkpoint folder the table is simply computed inline.
 from __future__ import annotations
 
 import hashlib
+import os
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,10 +24,23 @@ def _hadoop(spark: SparkSession):
     return jvm, spark.sparkContext._jsc.hadoopConfiguration()
 
 
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Digest of this package's source, so a changed job never reuses a table built by older code."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    h.update(fh.read())
+    return h.hexdigest()[:16]
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Stable digest of the files under the given paths (names, sizes, modification times)."""
+    """Stable digest of the code version and the files under the given paths (names, sizes, times)."""
     jvm, conf = _hadoop(spark)
-    parts = []
+    parts = [code_version()]
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
