@@ -8,23 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date spellings of the shipment sheet: (pattern the trimmed cell must match, parse format).
-SHIPMENT_DATE_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}\.\d{2}\.\d{2}$", "yyyy.MM.dd"),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-]
-# Accepted date spellings of the inventory sheet.
-INVENTORY_DATE_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}\.\d{2}\.\d{2}$", "yyyy.MM.dd"),
-]
-# Accepted day spellings of the hourly counter sheet.
-HOURLY_DATE_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", "yyyy/M/d"),
-    (r"^\d{4}\.\d{1,2}\.\d{1,2}$", "yyyy.M.d"),
-]
+# Accepted date spellings, as one anchored pattern per sheet. After the separators are turned into
+# dashes, every accepted spelling reads as an ISO date (one- or two-digit month and day).
+# Shipment sheet: yyyy-MM-dd, yyyy.MM.dd, yyyy/M/d.
+SHIPMENT_DATE_FORMATS = r"^\d{4}(-\d{2}-\d{2}|\.\d{2}\.\d{2}|/\d{1,2}/\d{1,2})$"
+# Inventory sheet: yyyy-MM-dd, yyyy.MM.dd.
+INVENTORY_DATE_FORMATS = r"^\d{4}(-\d{2}-\d{2}|\.\d{2}\.\d{2})$"
+# Hourly counter sheet: yyyy-MM-dd, yyyy/M/d, yyyy.M.d.
+HOURLY_DATE_FORMATS = r"^\d{4}(-\d{2}-\d{2}|/\d{1,2}/\d{1,2}|\.\d{1,2}\.\d{1,2})$"
+WHITESPACE = " \t\n\r\f\u000b"
 
 NUMBER_PATTERN = r"^-?\d+(\.\d+)?$"
 DIGITS_PATTERN = r"^\d+$"
@@ -37,24 +29,24 @@ def col_(c) -> Column:
 
 def strip(c) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:
     """A cell that is empty or only white space becomes null; other text is kept exactly."""
     c = col_(c)
-    return F.when(c.rlike(r"^\s*$"), F.lit(None).cast("string")).otherwise(c)
+    return F.when(strip(c) == "", F.lit(None).cast("string")).otherwise(c)
 
 
 def is_blank(c) -> Column:
     c = col_(c)
-    return c.isNull() | c.rlike(r"^\s*$")
+    return c.isNull() | (strip(c) == "")
 
 
-def parse_date(c, formats=SHIPMENT_DATE_FORMATS) -> Column:
-    """Trimmed text read with the first matching format; impossible dates and other text give null."""
+def parse_date(c, pattern: str = SHIPMENT_DATE_FORMATS) -> Column:
+    """Trimmed text in one of the accepted spellings as a date; impossible dates and other text give null."""
     t = strip(c)
-    return F.coalesce(*[F.when(t.rlike(rx), F.try_to_date(t, fmt)) for rx, fmt in formats])
+    return F.when(t.rlike(pattern), F.translate(t, "./", "--").try_cast("date"))
 
 
 def number_text(c) -> Column:

@@ -41,9 +41,11 @@ def residual_training_table(series: DataFrame, fitted: DataFrame, keys: list[str
     return rows.withColumn("label", (F.col("y") - F.col("yhat")) / F.col("_scale"))
 
 
-def train_residual_model(training: DataFrame, max_iter: int = 20, max_depth: int = 4, seed: int = 42) -> PipelineModel:
+def train_residual_model(training: DataFrame, max_iter: int = 12, max_depth: int = 4, step_size: float = 0.2,
+                         seed: int = 42) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
+                       stepSize=step_size, seed=seed)
     return Pipeline(stages=[assembler, gbt]).fit(training.select(*FEATURES, "label"))
 
 

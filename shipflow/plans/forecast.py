@@ -68,8 +68,13 @@ def forecast_multiseasonal(spark: SparkSession, base_dir: str, periods: int = 30
     return forecast.forecast_multiseasonal(s, CATEGORY, periods)
 
 
-def _residual_model(s: DataFrame, hol: DataFrame, periods: int):
-    fitted = forecast.fit_additive(s, CATEGORY, periods, hol).where("fit_ok")
+def _fitted(s: DataFrame, hol: DataFrame, periods: int) -> DataFrame:
+    """The additive fit, checkpointed to the shared folder since several steps reuse it."""
+    return forecast.fit_additive(s, CATEGORY, periods, hol).where("fit_ok").checkpoint()
+
+
+def _residual_model(s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None):
+    fitted = _fitted(s, hol, periods) if fitted is None else fitted
     training = residual.residual_training_table(s, fitted, CATEGORY, hol)
     return fitted, residual.train_residual_model(training)
 
@@ -88,9 +93,9 @@ def correct_forecast(spark: SparkSession, base_dir: str, periods: int = 30) -> D
     return residual.correct_forecast(model, base, s, CATEGORY, hol)
 
 
-def _members(spark: SparkSession, base_dir: str, periods: int) -> dict[str, DataFrame]:
+def _members(spark: SparkSession, base_dir: str, periods: int, fitted: DataFrame | None = None) -> dict[str, DataFrame]:
     ship, s, hol = _inputs(spark, base_dir)
-    fitted, model = _residual_model(s, hol, periods)
+    fitted, model = _residual_model(s, hol, periods, fitted)
     add = baseline.clamp_forecast(fitted, s, CATEGORY).where("is_future")
     corrected = residual.correct_forecast(model, add, s, CATEGORY, hol)
     return {
@@ -148,10 +153,11 @@ def nightly_forecast_batch(spark: SparkSession, base_dir: str, periods: int = 30
     """Tune, fit four model families, correct residuals, ensemble, and flag drift per category."""
     _, s, hol = _inputs(spark, base_dir)
     best = tuning.grid_search(s, CATEGORY)
-    members = _members(spark, base_dir, periods)
+    fitted = _fitted(s, hol, periods)
+    members = _members(spark, base_dir, periods, fitted)
     combined = forecast.ensemble(members, CATEGORY)
-    fitted = forecast.fit_additive(s, CATEGORY, 0, hol).where("fit_ok")
-    drift = evaluate.detect_drift(s, fitted, CATEGORY).select(*CATEGORY, F.col("mape").alias("drift_mape"), "drift")
+    history = fitted.where(~F.col("is_future"))
+    drift = evaluate.detect_drift(s, history, CATEGORY).select(*CATEGORY, F.col("mape").alias("drift_mape"), "drift")
     return (combined.join(best.select(*CATEGORY, "changepoint_prior", "seasonality_prior", "monthly_order"),
                           CATEGORY, "left")
                     .join(drift, CATEGORY, "left"))

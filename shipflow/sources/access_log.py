@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cells import strip
+
 ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
     """Split non-empty lines on tabs; ts is an ISO local date-time (up to six fraction digits) or null."""
-    kept = lines.where(F.regexp_replace("line", r"^\s+|\s+$", "") != "")
+    kept = lines.where(strip("line") != "")
     text = F.regexp_replace("line", "\r$", "")
     parts = F.split(text, "\t")
     ts_text = F.try_element_at(parts, F.lit(1))

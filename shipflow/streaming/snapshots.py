@@ -51,9 +51,12 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, state_root: str
     rows = reader.parquet(landing_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        apply_batch(spark, batch, batch_id, state_root)
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                apply_batch(spark, batch, batch_id, state_root)
+        finally:
+            batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
