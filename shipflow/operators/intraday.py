@@ -27,6 +27,32 @@ def unpivot_hours(sheet: DataFrame) -> DataFrame:
                 .where(F.col("day").isNotNull()))
 
 
+# Header words locating the date, weekday and total columns of an hourly sheet.
+DAY_HEADERS = ["날짜", "일자"]
+WEEKDAY_HEADER = "요일"
+TOTAL_HEADER = "합계"
+
+
+def unpivot_sheet(sheet: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Melt a sheet with its own headers: the date, weekday and total columns are found by header
+    words (an error when one is missing) and every column whose header is a number is an hour.
+
+    Returns ``keep`` columns plus (day_text, hour, cell); blank cells stay as rows with null cells.
+    """
+    keep = keep or [c for c in ORDER_COLS + ["site"] if c in sheet.columns]
+
+    def find(words):
+        hits = [c for c in sheet.columns if any(w in c for w in words)]
+        if not hits:
+            raise ValueError(f"no column with a header containing {words}")
+        return hits[0]
+    day, _, _ = find(DAY_HEADERS), find([WEEKDAY_HEADER]), find([TOTAL_HEADER])
+    hours = [c for c in sheet.columns if c.strip().isdigit()]
+    long = sheet.select(*keep, F.col(f"`{day}`").alias("day_text"), *[F.col(f"`{h}`").alias(f"h_{h.strip()}") for h in hours])
+    melted = long.unpivot([*keep, "day_text"], [f"h_{h.strip()}" for h in hours], "hour_col", "cell")
+    return melted.select(*keep, "day_text", F.substring_index("hour_col", "_", -1).cast("int").alias("hour"), "cell")
+
+
 def hourly_table(sheet: DataFrame) -> DataFrame:
     """Final state of the hourly upsert: the last row in source order per (site, day, hour)."""
     rows = unpivot_hours(sheet)

@@ -306,11 +306,19 @@ def category_day_pivot(shipments: DataFrame, n_dates: int = 5) -> DataFrame:
 
 
 def trend_line(daily_by_key: DataFrame, key: str = "category", date_col: str = "ship_date",
-               value: str = "boxes") -> DataFrame:
-    """Least-squares line of value on days since each key's first date; gaps are skipped."""
-    first = daily_by_key.groupBy(key).agg(F.min(date_col).alias("_d0"))
-    x = F.datediff(F.col(date_col), F.col("_d0")).cast("double")
-    rows = daily_by_key.join(first, key).withColumn("_x", x)
+               value: str = "boxes", x_axis: str = "days") -> DataFrame:
+    """Least-squares line of value per key.
+
+    ``x_axis="days"`` (actual series): x is days since the key's first date, gaps skipped.
+    ``x_axis="index"`` (forecast rows): x is the row index in date order.
+    """
+    if x_axis == "index":
+        x = (F.row_number().over(Window.partitionBy(key).orderBy(date_col)) - 1).cast("double")
+        rows = daily_by_key.withColumn("_x", x)
+    else:
+        first = daily_by_key.groupBy(key).agg(F.min(date_col).alias("_d0"))
+        x = F.datediff(F.col(date_col), F.col("_d0")).cast("double")
+        rows = daily_by_key.join(first, key).withColumn("_x", x).drop("_d0")
     fit = rows.groupBy(key).agg(F.when(F.count_distinct("_x") >= 2, F.regr_slope(value, "_x")).alias("_s"),
                                 F.regr_intercept(value, "_x").alias("_i"), F.avg(value).alias("_m"))
     fit = fit.select(key, F.coalesce("_s", F.lit(0.0)).alias("slope"),

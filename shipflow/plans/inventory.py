@@ -36,3 +36,11 @@ def inventory_facets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def inventory_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return inventory.inventory_csv_lines(inventory_table(spark, base_dir, keep_order=True))
+
+
+def publish_inventory(spark: SparkSession, base_dir: str, table_root: str, allow_empty: bool = False) -> DataFrame:
+    """The three-hourly inventory sync written as a new stored version."""
+    from .shipments import publish_table
+
+    raw = read_table(spark, base_dir, "stock_rows")
+    return publish_table(spark, sync.inventory_sync(raw), raw, table_root, allow_empty)

@@ -40,3 +40,25 @@ def shipment_quarantine(spark: SparkSession, base_dir: str, out_path: str) -> Da
     flagged = shipment_row_checks(spark, base_dir)
     flagged.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def publish_table(spark: SparkSession, table: DataFrame, source_rows: DataFrame, table_root: str,
+                  allow_empty: bool = False) -> DataFrame:
+    """Write a synced table as the next version under table_root, switched in only when complete.
+
+    An empty newest pull leaves the stored table unchanged unless ``allow_empty`` is set.
+    """
+    from ..sources import versioned
+
+    current = versioned.latest_version(spark, table_root)
+    if not allow_empty and sync.newest_pull(source_rows).limit(1).count() == 0 and current is not None:
+        return versioned.read_version(spark, table_root, current)
+    version = 0 if current is None else current + 1
+    versioned.write_version(table, table_root, version)
+    return versioned.read_version(spark, table_root, version)
+
+
+def publish_shipments(spark: SparkSession, base_dir: str, table_root: str, allow_empty: bool = False) -> DataFrame:
+    """The daily (and on-demand) sync: the shipments table written as a new stored version."""
+    raw = read_table(spark, base_dir, "ship_rows")
+    return publish_table(spark, sync.shipment_sync(raw), raw, table_root, allow_empty)

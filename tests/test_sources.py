@@ -69,3 +69,24 @@ def test_product_page_fields(spark):
     reviews = pages.extract_reviews(df).orderBy("page_id", "kind", "position").collect()
     assert [(r.kind, r.position, r.text) for r in reviews] == [("qna", 1, "when?"), ("review", 1, "good value")]
     assert pages.extract_reviews(df, {"review": ""}).where(F.col("kind") == "review").count() == 0
+
+
+def test_unpivot_sheet_finds_columns_by_header(spark):
+    from shipflow.operators.intraday import unpivot_sheet
+
+    df = spark.createDataFrame([("s", "2025-06-29", "월", "9", "1", "")],
+                               "site string, `날짜` string, `요일` string, `합계` string, `0` string, `1` string")
+    rows = {r.hour: r.cell for r in unpivot_sheet(df).collect()}
+    assert rows == {0: "1", 1: ""}
+
+
+def test_publish_keeps_table_on_empty_pull(spark, run_dir, small_dir):
+    from shipflow.plans import shipments
+
+    root = os.path.join(run_dir, "shipments")
+    first = shipments.publish_shipments(spark, small_dir, root)
+    raw = spark.read.parquet(os.path.join(small_dir, "ship_rows.parquet"))
+    same = shipments.publish_table(spark, first.limit(0), raw.limit(0), root)
+    assert same.count() == first.count()
+    again = shipments.publish_shipments(spark, small_dir, root)
+    assert again.exceptAll(first).count() == 0
