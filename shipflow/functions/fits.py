@@ -6,8 +6,9 @@ bounded by the calendar length) and returns predictions for every row it was giv
 
 Methods follow the published descriptions:
   * additive: piecewise-linear trend with changepoints, Fourier seasonality and holiday
-    indicators, fitted as penalised least squares (Taylor and Letham, "Forecasting at Scale", 2018;
-    normal priors become ridge penalties, the changepoint prior an L2 penalty);
+    indicators, fitted as the penalised least-squares (MAP) problem of Taylor and Letham,
+    "Forecasting at Scale" (2018): normal priors become ridge penalties and the Laplace
+    changepoint prior an L1 penalty solved by reweighted ridge;
   * ARIMA / seasonal ARIMA by conditional sum of squares (Box and Jenkins);
   * additive Holt-Winters smoothing (Winters, 1960);
   * dynamic harmonic regression with AR(1) errors for several seasons (Hyndman and Athanasopoulos).
@@ -90,7 +91,8 @@ def additive_fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec, holidays:
             cps = np.array([])
     for c in cps:
         cols.append(np.maximum(t - c, 0.0))
-        pens.append(1.0 / spec.changepoint_prior ** 2)
+        pens.append(0.0)
+    n_trend = len(cols)
     blocks = [np.column_stack(cols)]
     for period, order in spec.seasonalities:
         f = fourier(days.astype(float), period, order)
@@ -109,10 +111,18 @@ def additive_fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec, holidays:
         pens += [1.0 / spec.regressor_prior ** 2] * regressors.shape[1]
     X = np.hstack(blocks)
     pen = np.array(pens)
+    is_cp = np.zeros(len(pen), dtype=bool)
+    is_cp[2:n_trend] = True
     Xh, yh = X[hist], ys[hist]
     sigma2 = max(float(np.var(yh)), 1e-8) * 0.1
-    for _ in range(2):
-        beta = _ridge(Xh, yh, pen * sigma2)
+    delta = np.full(int(is_cp.sum()), spec.changepoint_prior)
+    # The Laplace prior on changepoint deltas is met by iteratively reweighted ridge penalties:
+    # |d| is replaced by d^2 / |d_prev|, which converges to the L1-penalised solution.
+    for _ in range(6):
+        p = pen * sigma2
+        p[is_cp] = sigma2 / (spec.changepoint_prior * np.maximum(np.abs(delta), 1e-4))
+        beta = _ridge(Xh, yh, p)
+        delta = beta[is_cp]
         resid = yh - Xh @ beta
         sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
     pred = X @ beta

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -21,17 +23,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
                 group_by: list[str] | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order), per ``group_by`` group.
 
-    Deterministic: range boundaries come from a seeded sample and the order is total, so a
-    recomputed partition gets the same numbers.
+    The numbered partitions are checkpointed (when a checkpoint folder is configured) so the
+    per-partition counts and the rows come from the same materialised partitions.
     """
     group_by = group_by or []
     full_order = [F.col(g).asc_nulls_first() for g in group_by] + list(order)
     n = num_partitions or _num_partitions(df)
-    tagged = (df.repartitionByRange(n, *full_order)
-                .sortWithinPartitions(*full_order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
+    tagged = cut_lineage(df.repartitionByRange(n, *full_order)
+                           .sortWithinPartitions(*full_order)
+                           .withColumn("_pid", F.spark_partition_id())
+                           .withColumn("_local", F.monotonically_increasing_id()
+                                       - F.shiftleft(F.spark_partition_id().cast("long"), _LOCAL_BITS)))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"))
     indexed = (tagged.join(F.broadcast(offsets), "_pid")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import baseline, evaluate, forecast, residual, sales, series, tuning
+from ..session import cut_lineage
 from ..sources.tables import read_table
 from .shipments import shipments_table
 
@@ -70,7 +71,7 @@ def forecast_multiseasonal(spark: SparkSession, base_dir: str, periods: int = 30
 
 def _fitted(s: DataFrame, hol: DataFrame, periods: int) -> DataFrame:
     """The additive fit, checkpointed to the shared folder since several steps reuse it."""
-    return forecast.fit_additive(s, CATEGORY, periods, hol).where("fit_ok").checkpoint()
+    return cut_lineage(forecast.fit_additive(s, CATEGORY, periods, hol).where("fit_ok"))
 
 
 def _residual_model(s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None):

@@ -53,3 +53,15 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame in the shared checkpoint folder when one is configured.
+
+    Used where several branches of one plan must see exactly the same rows (numbering, reused
+    fits); a reliable checkpoint survives lost executors. Without a folder the plan is kept.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() or df.sparkSession.conf.get("spark.checkpoint.dir", None):
+        return df.checkpoint(eager=True)
+    return df
