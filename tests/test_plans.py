@@ -26,6 +26,17 @@ def test_no_python_in_sales_plans(spark, small_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_rankings_do_not_use_a_single_partition_window(spark, small_dir):
-    plan = _plan(sales.sales_summary(spark, small_dir))
-    assert "rangepartitioning" in plan
+def test_distributed_numbering_matches_a_global_row_number(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shipflow.functions.ranking import number_rows
+
+    df = spark.range(0, 5000, numPartitions=8).select(
+        (F.col("id") % 37).alias("g"), ((F.col("id") * 7919) % 1000).alias("v"), F.col("id"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = number_rows(df, order, name="pos", group_by=["g"])
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert got.select("id", "pos").exceptAll(want.select("id", "pos")).count() == 0
+    flat = number_rows(df, order, name="pos")
+    assert sorted(r.pos for r in flat.collect()) == list(range(1, 5001))
