@@ -75,3 +75,18 @@ def event_calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day from start to end with the four event flags (a bounded date spine)."""
     days = spark.sql(f"SELECT explode(sequence(DATE'{start}', DATE'{end}')) AS ds")
     return days.withColumns(event_flags("ds"))
+
+
+# Fixed-date public holidays of Korea (month, day, name); lunar and substitute holidays come from a
+# caller's holiday table.
+FIXED_HOLIDAYS = [(1, 1, "신정"), (3, 1, "삼일절"), (5, 5, "어린이날"), (6, 6, "현충일"), (8, 15, "광복절"),
+                  (10, 3, "개천절"), (10, 9, "한글날"), (12, 25, "성탄절")]
+
+
+def fixed_date_holidays(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """(holiday_date, holiday) for the fixed-date holidays of every year in the range."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
+    days = F.array(*[F.struct(F.lit(m).alias("m"), F.lit(d).alias("d"), F.lit(n).alias("holiday"))
+                     for m, d, n in FIXED_HOLIDAYS])
+    return years.select("y", F.inline(days)).select(
+        F.make_date("y", "m", "d").alias("holiday_date"), "holiday")

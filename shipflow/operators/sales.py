@@ -79,6 +79,15 @@ def trend_view(shipments: DataFrame, items=None, categories=None, from_date=None
     return out.select("ship_date", "boxes", "amount", "prev_boxes", "prev_amount")
 
 
+def dense_trend(shipments: DataFrame, backtest: DataFrame | None = None, **filters) -> DataFrame:
+    """The dense trend with each day's backtest error rate beside it (null where none)."""
+    view = trend_view(shipments, **filters)
+    if backtest is None:
+        return view.withColumn("error_rate", F.lit(None).cast("double"))
+    rates = backtest.groupBy(F.col("ds").alias("ship_date")).agg(F.avg("error_rate").alias("error_rate"))
+    return view.join(rates, "ship_date", "left")
+
+
 OVERVIEW_DIMENSIONS = ["year", "month", "week", "period", "weekday"]
 
 

@@ -202,3 +202,18 @@ def test_barcode_and_price_text(spark):
     df = spark.createDataFrame([("8801.00", "12,900원"), ("8801.50", "품절"), (None, None)], "b string, p string")
     got = df.select(clean_barcode("b").alias("b"), parse_price_text("p").alias("p")).collect()
     assert [(r.b, r.p) for r in got] == [("8801", 12900), ("8801.50", None), ("", None)]
+
+
+def test_fixed_date_holidays(spark):
+    from shipflow.functions.calendar import fixed_date_holidays
+
+    got = {(r.holiday_date, r.holiday) for r in fixed_date_holidays(spark, 2025, 2025).collect()}
+    assert (D(2025, 10, 9), "한글날") in got and len(got) == 8
+
+
+def test_dense_trend_has_gaps_and_rates(spark):
+    rows = [("2025-05-01", "A", "X", "10", "1", "100"), ("2025-05-03", "A", "X", "20", "2", "200")]
+    ship = sync.shipment_sync(ship_rows(spark, rows))
+    bt = spark.createDataFrame([("X", D(2025, 5, 3), 12.5)], "category string, ds date, error_rate double")
+    got = {r.ship_date: (r.boxes, r.error_rate) for r in sales.dense_trend(ship, bt).collect()}
+    assert got == {D(2025, 5, 1): (10.0, None), D(2025, 5, 2): (None, None), D(2025, 5, 3): (20.0, 12.5)}
