@@ -65,9 +65,15 @@ def daily_category_trend(shipments: DataFrame, items=None, categories=None, from
 
 def trend_view(shipments: DataFrame, items=None, categories=None, from_date=None, to_date=None) -> DataFrame:
     """Daily sums on a dense calendar, with the same day one calendar year earlier beside each."""
-    kept = filter_shipments(shipments, items, categories).where(F.col("ship_date").isNotNull())
+    all_kept = filter_shipments(shipments, items, categories).where(F.col("ship_date").isNotNull())
+    kept = all_kept
+    # Only the requested days and the same days a year earlier are summed, so date bounds reach the scan.
+    if from_date is not None:
+        kept = kept.where(F.col("ship_date") >= F.add_months(F.lit(str(from_date)).cast("date"), -12))
+    if to_date is not None:
+        kept = kept.where(F.col("ship_date") <= F.lit(str(to_date)).cast("date"))
     daily = kept.groupBy("ship_date").agg(*measure_sums())
-    bounds = daily.agg(F.min("ship_date").alias("lo"), F.max("ship_date").alias("hi"))
+    bounds = all_kept.agg(F.min("ship_date").alias("lo"), F.max("ship_date").alias("hi"))
     start = F.lit(str(from_date)).cast("date") if from_date is not None else F.col("lo")
     end = F.least(F.lit(str(to_date)).cast("date"), F.col("hi")) if to_date is not None else F.col("hi")
     spine = (bounds.where(start <= end)

@@ -217,3 +217,16 @@ def test_dense_trend_has_gaps_and_rates(spark):
     bt = spark.createDataFrame([("X", D(2025, 5, 3), 12.5)], "category string, ds date, error_rate double")
     got = {r.ship_date: (r.boxes, r.error_rate) for r in sales.dense_trend(ship, bt).collect()}
     assert got == {D(2025, 5, 1): (10.0, None), D(2025, 5, 2): (None, None), D(2025, 5, 3): (20.0, 12.5)}
+
+
+def test_trend_view_bounds_and_prior_year(spark):
+    rows = [("2024-02-29", "A", "X", "5"), ("2025-02-28", "A", "X", "7"), ("2025-03-01", "B", "Y", "1"),
+            ("2025-03-05", "A", "X", "2")]
+    ship = sync.shipment_sync(ship_rows(spark, rows))
+    got = sales.trend_view(ship, items="A", from_date="2025-02-27", to_date="2025-03-03").orderBy("ship_date").collect()
+    assert [r.ship_date for r in got] == [D(2025, 2, 27), D(2025, 2, 28), D(2025, 3, 1), D(2025, 3, 2), D(2025, 3, 3)]
+    assert got[1].boxes == 7.0 and got[1].prev_boxes is None and got[2].boxes is None
+    leap = sales.trend_view(ship, items=["A"]).where("ship_date = '2025-02-28'").collect()[0]
+    assert leap.prev_boxes is None
+    ship2 = sync.shipment_sync(ship_rows(spark, [("2024-02-28", "A", "X", "3"), ("2025-02-28", "A", "X", "4")]))
+    assert sales.trend_view(ship2).where("ship_date = '2025-02-28'").collect()[0].prev_boxes == 3.0
