@@ -162,3 +162,13 @@ def nightly_forecast_batch(spark: SparkSession, base_dir: str, periods: int = 30
     return (combined.join(best.select(*CATEGORY, "changepoint_prior", "seasonality_prior", "monthly_order"),
                           CATEGORY, "left")
                     .join(drift, CATEGORY, "left"))
+
+
+def dense_trend(spark: SparkSession, base_dir: str, items=None, categories=None, from_date=None,
+                to_date=None) -> DataFrame:
+    """The dense daily trend with the in-sample backtest error rate of the total series beside each day."""
+    ship = sales.filter_shipments(shipments_table(spark, base_dir), items, categories)
+    total = (series.daily_series(ship).groupBy("ds").agg(F.sum("y").alias("y"))
+             .withColumn("scope", F.lit("all")))
+    bt = tuning.backtest(total, ["scope"], read_table(spark, base_dir, "holiday_days"))
+    return sales.dense_trend(ship, bt, items=None, categories=None, from_date=from_date, to_date=to_date)

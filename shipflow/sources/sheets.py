@@ -1,6 +1,6 @@
 """Landed sheet files: all-text CSV reads, header promotion, mixed encodings and typing by header.
 
-Only header rows and file lists ever reach the driver; cell data stays in Spark.
+Only header rows and file lists ever reach the Spark driver; cell data stays in the executors.
 """
 
 from __future__ import annotations
