@@ -40,3 +40,8 @@ def test_distributed_numbering_matches_a_global_row_number(spark):
     assert got.select("id", "pos").exceptAll(want.select("id", "pos")).count() == 0
     flat = number_rows(df, order, name="pos")
     assert sorted(r.pos for r in flat.collect()) == list(range(1, 5001))
+
+
+def test_trend_view_date_bounds_reach_the_stored_table_scan(spark, small_dir):
+    plan = _plan(sales.trend_view(spark, small_dir, from_date="2025-01-01", to_date="2025-03-31"))
+    assert "GreaterThanOrEqual(ship_date,2024-01-01)" in plan and "LessThanOrEqual(ship_date," in plan
