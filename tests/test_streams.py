@@ -56,3 +56,33 @@ def test_snapshot_stream_applies_newest_pull(spark, run_dir):
     got = snapshots.daily_totals_state(spark, state).collect()
     want = sales.daily_totals(sync.shipment_sync(p1.unionByName(p2)), with_units=True).collect()
     assert [(r.ship_date, r.boxes) for r in got] == [(r.ship_date, r.boxes) for r in want] == [(dt.date(2025, 5, 1), 5.0)]
+
+
+def test_upsert_stream_matches_one_pass_merge(spark, run_dir):
+    from shipflow.streaming import pulls
+
+    landing, table, ckpt = (os.path.join(run_dir, x) for x in ("landing", "table", "ckpt"))
+    p1 = ship_rows(spark, [("2025-05-01", "A", "X", "1"), ("2025-05-02", "A", "X", "2")],
+                   pulled_at=dt.datetime(2025, 6, 28), src_file="a.csv")
+    p2 = ship_rows(spark, [("2025-05-01", "A", "X", None), ("2025-05-03", "B", "Y", "3")],
+                   pulled_at=dt.datetime(2025, 6, 29), src_file="b.csv")
+    p2.write.parquet(os.path.join(landing, "pull=2"))
+    pulls.start_upsert_stream(spark, landing, table, ckpt, available_now=True).awaitTermination()
+    p1.write.parquet(os.path.join(landing, "pull=1"))
+    shutil.copytree(os.path.join(landing, "pull=2"), os.path.join(landing, "pull=3"))
+    pulls.start_upsert_stream(spark, landing, table, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    got = pulls.upserted_table(spark, table)
+    want = sync.upsert_all_pulls(p1.unionByName(p2))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r.ship_date: r.boxes for r in got.collect()}[dt.date(2025, 5, 1)] is None
+
+
+def test_store_insights_adds_only_new_days(spark):
+    from shipflow.operators import reports
+
+    notes = spark.createDataFrame([(dt.date(2025, 5, 1), "", dt.datetime(2025, 5, 2))],
+                                  "note_date date, summary string, created_at timestamp_ntz")
+    new = spark.createDataFrame([(dt.date(2025, 5, 1), "x"), (dt.date(2025, 5, 2), "y")], "note_date date, summary string")
+    once = reports.store_insights(notes, new, dt.datetime(2025, 5, 3))
+    twice = reports.store_insights(once, new, dt.datetime(2025, 5, 4))
+    assert once.count() == 2 and twice.count() == 2
