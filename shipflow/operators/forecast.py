@@ -90,6 +90,9 @@ def _additive_group(keys: list[str], spec: fits.AdditiveSpec, regressor_cols: li
             return _empty_result(pdf, keys)
         try:
             use = spec
+            if "changepoint_prior" in pdf.columns and pd.notna(pdf["changepoint_prior"].iloc[0]):
+                use = tuned_spec(float(pdf["changepoint_prior"].iloc[0]), float(pdf["seasonality_prior"].iloc[0]),
+                                 int(pdf["monthly_order"].iloc[0]))
             if custom:
                 cps = fits.spring_autumn_changepoints(int(days[hist].min()), int(days[hist].max()))
                 use = replace(spec, changepoint_dates=cps)
@@ -106,16 +109,29 @@ def _additive_group(keys: list[str], spec: fits.AdditiveSpec, regressor_cols: li
 
 
 ADDITIVE = fits.AdditiveSpec()
+
+
+def tuned_spec(changepoint_prior: float, seasonality_prior: float, monthly_order: int) -> fits.AdditiveSpec:
+    """The additive model as tuned by the grid search: yearly and monthly seasonality, no weekly."""
+    return fits.AdditiveSpec(changepoint_prior=changepoint_prior, seasonality_prior=seasonality_prior,
+                             seasonalities=[(365.25, 10), (30.5, monthly_order)])
 CUSTOM = fits.AdditiveSpec(changepoint_prior=0.5, seasonality_prior=10.0,
                            seasonalities=[(365.25, 10), (7.0, 10), (30.5, 10), (91.3125, 5)])
 
 
 def fit_additive(series: DataFrame, keys: list[str], periods: int = 30, holidays: DataFrame | None = None,
                  custom: bool = False, regressors: DataFrame | None = None, regressor_cols: list[str] | None = None,
-                 spec: fits.AdditiveSpec | None = None, min_points: int = 2) -> DataFrame:
-    """Additive (or custom) model per series: history and future rows, with fit_ok per series."""
+                 spec: fits.AdditiveSpec | None = None, min_points: int = 2,
+                 params: DataFrame | None = None) -> DataFrame:
+    """Additive (or custom) model per series: history and future rows, with fit_ok per series.
+
+    ``params`` (keys, changepoint_prior, seasonality_prior, monthly_order), such as the grid search's
+    best candidates, sets the model of each series it lists.
+    """
     regressor_cols = list(regressor_cols or [])
     frame = design_frame(series, keys, periods, holidays, regressors, regressor_cols)
+    if params is not None:
+        frame = frame.join(params.select(*keys, "changepoint_prior", "seasonality_prior", "monthly_order"), keys, "left")
     if custom:
         frame = frame.withColumns({**calendar_dummies("ds"), **event_flags("ds")})
         for c in CUSTOM_REGRESSORS:

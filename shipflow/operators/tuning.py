@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import fits
 from .evaluate import EPS, cutoffs
-from .forecast import EPOCH, fit_additive
+from .forecast import EPOCH, fit_additive, tuned_spec
 
 # Candidate values of the tuning grid: changepoint prior, seasonality prior, monthly Fourier order.
 CHANGEPOINT_PRIORS = [0.1, 0.5, 1.0, 2.0]
@@ -39,8 +39,7 @@ def _score_group(keys: list[str], grid):
         test = ~train
         rows = []
         for cand, cp, sp, mo in grid:
-            spec = fits.AdditiveSpec(changepoint_prior=cp, seasonality_prior=sp,
-                                     seasonalities=[(365.25, 10), (30.5, mo)])
+            spec = tuned_spec(cp, sp, mo)
             try:
                 yhat, _, _ = fits.additive_fit(days, y_fit, spec)
                 err = np.abs(y[test] - yhat[test]) / np.maximum(np.abs(y[test]), EPS)

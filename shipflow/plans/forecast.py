@@ -69,9 +69,9 @@ def forecast_multiseasonal(spark: SparkSession, base_dir: str, periods: int = 30
     return forecast.forecast_multiseasonal(s, CATEGORY, periods)
 
 
-def _fitted(s: DataFrame, hol: DataFrame, periods: int) -> DataFrame:
+def _fitted(s: DataFrame, hol: DataFrame, periods: int, params: DataFrame | None = None) -> DataFrame:
     """The additive fit, checkpointed to the shared folder since several steps reuse it."""
-    return cut_lineage(forecast.fit_additive(s, CATEGORY, periods, hol).where("fit_ok"))
+    return cut_lineage(forecast.fit_additive(s, CATEGORY, periods, hol, params=params).where("fit_ok"))
 
 
 def _residual_model(s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None):
@@ -151,10 +151,13 @@ def forecast_request(spark: SparkSession, base_dir: str, items=None, categories=
 
 
 def nightly_forecast_batch(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
-    """Tune, fit four model families, correct residuals, ensemble, and flag drift per category."""
+    """Tune, fit four model families, correct residuals, ensemble, and flag drift per category.
+
+    The additive member uses each category's best grid-search parameters.
+    """
     _, s, hol = _inputs(spark, base_dir)
-    best = tuning.grid_search(s, CATEGORY)
-    fitted = _fitted(s, hol, periods)
+    best = cut_lineage(tuning.grid_search(s, CATEGORY))
+    fitted = _fitted(s, hol, periods, best)
     members = _members(spark, base_dir, periods, fitted)
     combined = forecast.ensemble(members, CATEGORY)
     history = fitted.where(~F.col("is_future"))

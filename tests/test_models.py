@@ -102,3 +102,15 @@ def test_grid_search_picks_one_candidate_per_series(spark):
     s = _frame(spark, {"a": 10 + 3 * np.sin(np.arange(600) / 30.5 * 2 * np.pi) + rng.normal(0, 0.3, 600)})
     best = tuning.grid_search(s, ["category"], initial=365, period=90, horizon=30).collect()
     assert len(best) == 1 and best[0].cutoffs >= 2 and 0 <= best[0].candidate < 64
+
+
+def test_tuned_parameters_reach_the_fit(spark):
+    rng = np.random.default_rng(7)
+    s = _frame(spark, {"a": 10 + rng.normal(0, 1, 120), "b": 10 + rng.normal(0, 1, 120)})
+    params = spark.createDataFrame([("a", 2.0, 1.0, 5)], "category string, changepoint_prior double, "
+                                   "seasonality_prior double, monthly_order int")
+    tuned = forecast.fit_additive(s, ["category"], 5, params=params).where("category = 'a'").collect()
+    plain = forecast.fit_additive(s, ["category"], 5).where("category = 'a'").collect()
+    assert len(tuned) == len(plain) == 125
+    assert any(abs(x.yhat - y.yhat) > 1e-9 for x, y in zip(sorted(tuned, key=lambda r: r.ds),
+                                                          sorted(plain, key=lambda r: r.ds)))
