@@ -237,65 +237,51 @@ def edge_days(shipments: DataFrame, items=None, categories=None, from_date=None,
     return tagged.withColumn("edge", edge).where(F.col("edge").isNotNull()).select("ship_date", "boxes", "amount", "edge")
 
 
-def yoy_growth(shipments: DataFrame, from_date=None, to_date=None, items=None, categories=None,
-               level: str = "category", lag_days: int = 365) -> DataFrame:
-    """Boxes in a range against the range lag_days earlier, per category (or item)."""
-    rows = filter_shipments(shipments, items, categories)
-    if from_date is None or to_date is None:
-        last = rows.agg(F.max("ship_date").alias("_last"))
-        to_c = F.lit(str(to_date)).cast("date") if to_date is not None else F.col("_last")
-        from_c = F.lit(str(from_date)).cast("date") if from_date is not None else F.date_sub(to_c, 29)
-        rows = rows.crossJoin(F.broadcast(last))
-    else:
-        from_c, to_c = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
+def _with_range(rows: DataFrame, from_date, to_date) -> tuple[DataFrame, Column, Column]:
+    """Rows with the comparison range; the default range is the 30 days ending at the last ship_date."""
+    if from_date is not None and to_date is not None:
+        return rows, F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
+    last = rows.agg(F.max("ship_date").alias("_last"))
+    to_c = F.lit(str(to_date)).cast("date") if to_date is not None else F.col("_last")
+    from_c = F.lit(str(from_date)).cast("date") if from_date is not None else F.date_sub(to_c, 29)
+    return rows.crossJoin(F.broadcast(last)), from_c, to_c
+
+
+def _growth(rows: DataFrame, keys: list[str], from_c: Column, to_c: Column, lag_days: int) -> DataFrame:
+    """Boxes in the range and in the range lag_days earlier per key; keys with prior boxes > 0."""
     d = F.col("ship_date")
     in_curr = d.between(from_c, to_c)
     in_prev = d.between(F.date_sub(from_c, lag_days), F.date_sub(to_c, lag_days))
-    per = (rows.where(F.col(level).isNotNull() & d.isNotNull() & (in_curr | in_prev))
-               .groupBy(level)
-               .agg(sum0(F.when(in_curr, F.col("boxes"))).alias("curr_boxes"),
-                    sum0(F.when(in_prev, F.col("boxes"))).alias("prev_boxes")))
-    per = per.select(level, F.col("curr_boxes").cast("double").alias("curr_boxes"),
-                     F.col("prev_boxes").cast("double").alias("prev_boxes"))
+    per = (rows.where(d.isNotNull() & (in_curr | in_prev)).groupBy(*keys)
+               .agg(sum0(F.when(in_curr, F.col("boxes"))).cast("double").alias("curr_boxes"),
+                    sum0(F.when(in_prev, F.col("boxes"))).cast("double").alias("prev_boxes")))
     return (per.where(F.col("prev_boxes") > 0)
                .withColumn("pct", (F.col("curr_boxes") - F.col("prev_boxes")) / F.col("prev_boxes") * 100))
 
 
+def yoy_growth(shipments: DataFrame, from_date=None, to_date=None, items=None, categories=None,
+               level: str = "category", lag_days: int = 365) -> DataFrame:
+    """Boxes in a range against the range lag_days earlier (365 days, not a calendar year), per category."""
+    rows, from_c, to_c = _with_range(filter_shipments(shipments, items, categories), from_date, to_date)
+    return _growth(rows.where(F.col(level).isNotNull()), [level], from_c, to_c, lag_days)
+
+
 def top_growth(shipments: DataFrame, from_date=None, to_date=None, items=None, categories=None,
-               n_categories: int = 5, n_items: int = 5) -> DataFrame:
-    """Top categories by year-over-year growth and, within each, the top items."""
-    cats = yoy_growth(shipments, from_date, to_date, items, categories)
+               n_categories: int = 5, n_items: int = 5, lag_days: int = 365) -> DataFrame:
+    """Top categories by year-over-year growth and, within each, the top items (a distributed top-k)."""
+    rows, from_c, to_c = _with_range(filter_shipments(shipments, items, categories), from_date, to_date)
+    cats = _growth(rows.where(F.col("category").isNotNull()), ["category"], from_c, to_c, lag_days)
     top = cats.orderBy(F.col("pct").desc(), F.col("category")).limit(n_categories)
     top = top.withColumn("cat_rank", F.row_number().over(Window.orderBy(F.col("pct").desc(), F.col("category"))))
-    chosen = filter_shipments(shipments, items, categories).join(
-        F.broadcast(top.select("category")), "category", "left_semi").where(F.col("item").isNotNull())
-    item_rows = _item_growth(chosen, shipments, from_date, to_date, items, categories)
+    chosen = rows.join(F.broadcast(top.select("category")), "category", "left_semi").where(F.col("item").isNotNull())
+    item_rows = _growth(chosen, ["category", "item"], from_c, to_c, lag_days).withColumnRenamed("pct", "item_pct")
     w = Window.partitionBy("category").orderBy(F.col("item_pct").desc(), F.col("item"))
     ranked = item_rows.withColumn("item_rank", F.row_number().over(w)).where(F.col("item_rank") <= n_items)
-    out = top.join(ranked, "category", "left")
+    out = top.join(ranked.select("category", "item", "item_pct", "item_rank"), "category", "left")
     return out.select(F.col("cat_rank").cast("int"), "category", F.col("pct").alias("cat_pct"),
                       F.col("item_rank").cast("int"), "item", "item_pct")
 
 
-def _item_growth(chosen: DataFrame, shipments: DataFrame, from_date, to_date, items, categories) -> DataFrame:
-    rows = filter_shipments(shipments, items, categories)
-    if from_date is None or to_date is None:
-        last = rows.agg(F.max("ship_date").alias("_last"))
-        to_c = F.lit(str(to_date)).cast("date") if to_date is not None else F.col("_last")
-        from_c = F.lit(str(from_date)).cast("date") if from_date is not None else F.date_sub(to_c, 29)
-        chosen = chosen.crossJoin(F.broadcast(last))
-    else:
-        from_c, to_c = F.lit(str(from_date)).cast("date"), F.lit(str(to_date)).cast("date")
-    d = F.col("ship_date")
-    in_curr = d.between(from_c, to_c)
-    in_prev = d.between(F.date_sub(from_c, 365), F.date_sub(to_c, 365))
-    per = (chosen.where(d.isNotNull() & (in_curr | in_prev)).groupBy("category", "item")
-           .agg(sum0(F.when(in_curr, F.col("boxes"))).cast("double").alias("curr"),
-                sum0(F.when(in_prev, F.col("boxes"))).cast("double").alias("prev")))
-    return (per.where(F.col("prev") > 0)
-               .select("category", "item", ((F.col("curr") - F.col("prev")) / F.col("prev") * 100).alias("item_pct")))
-
-
 def category_day_pivot(shipments: DataFrame, n_dates: int = 5) -> DataFrame:
     """Category by latest-n-dates table with a total row, shares of each day's largest category."""
     daily = daily_category_trend(shipments)
