@@ -154,19 +154,26 @@ def report_cache_key(name: str, params: dict) -> str:
 
 def cached_report(spark, build: Callable[[], DataFrame], cache_dir: str, name: str, params: dict,
                   max_age_hours: float = 24.0) -> DataFrame:
-    """Reuse the stored JSON document of the same request while it is younger than max_age_hours."""
+    """Reuse the stored JSON document of the same request while it is younger than max_age_hours.
+
+    Each stored document lives in its own folder named by its creation time, so a refresh writes a
+    new folder and nothing that readers may hold open is replaced.
+    """
     import time
-    path = f"{cache_dir.rstrip('/')}/{name}/{report_cache_key(name, params)}"
+
+    root = f"{cache_dir.rstrip('/')}/{name}/{report_cache_key(name, params)}"
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if fs.exists(done):
-        age_ms = time.time() * 1000 - fs.getFileStatus(done).getModificationTime()
-        if age_ms < max_age_hours * 3600 * 1000:
-            stored = build()
-            return spark.read.schema(stored.schema).json(path)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(conf)
+    now_ms = int(time.time() * 1000)
+    if fs.exists(hroot):
+        stamps = sorted(int(st.getPath().getName()) for st in fs.listStatus(hroot)
+                        if st.getPath().getName().isdigit()
+                        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+        if stamps and now_ms - stamps[-1] < max_age_hours * 3600 * 1000:
+            return spark.read.schema(build().schema).json(f"{root}/{stamps[-1]}")
     report = build()
-    report.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    path = f"{root}/{now_ms}"
+    report.write.option("ignoreNullFields", "false").json(path)
     return spark.read.schema(report.schema).json(path)
-

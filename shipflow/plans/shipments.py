@@ -36,9 +36,9 @@ def shipment_row_checks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shipment_quarantine(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
-    """Write the flagged rows of the newest export to a quarantine table and return them."""
+    """Write the flagged rows of the newest export to a new quarantine table and return them."""
     flagged = shipment_row_checks(spark, base_dir)
-    flagged.write.mode("overwrite").parquet(out_path)
+    flagged.write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -13,16 +13,15 @@ def json_records(daily: DataFrame) -> DataFrame:
 
 
 def write_json_lines(records: DataFrame, path: str, column: str = "record") -> None:
-    """One JSON document per line; part files are range-ordered by date."""
-    records.repartitionByRange("ship_date").sortWithinPartitions("ship_date").select(column) \
-           .write.mode("overwrite").text(path)
+    """One JSON document per line in a new folder; part files are range-ordered by date."""
+    records.repartitionByRange("ship_date").sortWithinPartitions("ship_date").select(column).write.text(path)
 
 
 def write_lines(lines: DataFrame, path: str, order: str = "line_no", num_files: int | None = None) -> None:
-    """Write pre-rendered lines in order; part files concatenated by name give the whole file.
+    """Write pre-rendered lines in order to a new folder; part files concatenated by name give the file.
 
     With ``num_files=1`` a single UTF-8 file is produced (its first line keeps the byte-order mark).
     """
     n = num_files or max(1, lines.rdd.getNumPartitions())
     lines.repartitionByRange(n, order).sortWithinPartitions(order).select("line") \
-         .write.mode("overwrite").option("lineSep", "\n").text(path)
+         .write.option("lineSep", "\n").text(path)

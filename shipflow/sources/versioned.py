@@ -1,8 +1,8 @@
 """Tables stored as numbered versions on shared storage.
 
-Each write goes to a new folder ``<root>/v=<version>``; a version counts once its ``_SUCCESS``
-marker exists, so readers never see a half-written table and never read a folder being
-rewritten. Writing the same version again (a replayed batch) replaces it with the same rows.
+A version is written to a fresh folder and renamed to ``<root>/v=<version>`` once complete, so
+readers never see a half-written table and nothing being read is ever rewritten. Writing a
+version that already exists (a replayed batch, which yields the same rows) keeps the stored one.
 """
 
 from __future__ import annotations
@@ -40,8 +40,18 @@ def version_path(root: str, version: int) -> str:
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
+    import uuid
+
+    spark = df.sparkSession
     path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
+    fs, final, jvm = _fs(spark, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(final, "_SUCCESS")):
+        return path
+    tmp = f"{root.rstrip('/')}/_tmp-v={version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(tmp)
+    fs.mkdirs(final.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(tmp), final):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(tmp), True)
     return path
 
 
