@@ -45,3 +45,32 @@ def test_distributed_numbering_matches_a_global_row_number(spark):
 def test_trend_view_date_bounds_reach_the_stored_table_scan(spark, small_dir):
     plan = _plan(sales.trend_view(spark, small_dir, from_date="2025-01-01", to_date="2025-03-31"))
     assert "GreaterThanOrEqual(ship_date,2024-01-01)" in plan and "LessThanOrEqual(ship_date," in plan
+
+
+def test_last_row_wins_combines_map_side(spark, small_dir):
+    plan = _plan(shipments.shipment_sync(spark, small_dir))
+    assert "partial_max_by" in plan
+
+
+def test_hot_key_is_reduced_before_the_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from shipflow.operators import sync
+
+    # a third of the rows share one key; the winner must be its last row in source order
+    n = 3000
+    raw = spark.range(n, numPartitions=8).select(
+        F.lit("f.csv").alias("src_file"), F.lit(dt.datetime(2025, 6, 30)).cast("timestamp_ntz").alias("pulled_at"),
+        (F.col("id") + 2).alias("row_no"),
+        F.when(F.col("id") % 3 == 0, F.lit("2025-05-01"))
+         .otherwise(F.date_format(F.date_add(F.lit("2024-01-01"), (F.col("id") % 400).cast("int")), "yyyy-MM-dd"))
+         .alias("ship_date"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("i"), F.col("id").cast("string"))).alias("item"),
+        F.lit("c").alias("category"), F.col("id").cast("string").alias("boxes"),
+        *[F.lit(None).cast("string").alias(c) for c in ("units", "amount", "seq_no", "tiers")])
+    out = sync.shipment_sync(raw)
+    hot = out.where("item = 'hot'").collect()
+    assert len(hot) == 1 and hot[0].boxes == float(max(i for i in range(n) if i % 3 == 0))
+    assert out.count() == 1 + sum(1 for i in range(n) if i % 3)
