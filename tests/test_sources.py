@@ -90,3 +90,32 @@ def test_publish_keeps_table_on_empty_pull(spark, run_dir, small_dir):
     assert same.count() == first.count()
     again = shipments.publish_shipments(spark, small_dir, root)
     assert again.exceptAll(first).count() == 0
+
+
+def test_raw_log_files_keep_line_numbers(spark, run_dir):
+    path = os.path.join(run_dir, "access.log")
+    # made-up request log for the test
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("2025-05-01T10:00:00\t10.0.0.1\tGET\t/\n\n2025-05-01T11:00:00\t10.0.0.2\tPOST\t/api\n")
+    lines = access_log.read_access_log_files(spark, path)
+    parsed = {r.line_no: r.ip for r in access_log.parse_access_log(lines).collect()}
+    assert parsed == {1: "10.0.0.1", 3: "10.0.0.2"}
+
+
+def test_backfill_with_a_custom_summariser(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    from shipflow.operators import reports
+
+    ship = (spark.createDataFrame([(dt.date(2025, 5, 1), "A", 2.0), (dt.date(2025, 5, 2), "B", 3.0)],
+                                  "ship_date date, item string, boxes double")
+                 .withColumn("amount", F.lit(10).cast("decimal(18,2)")))
+    notes = spark.createDataFrame([(dt.date(2025, 5, 1), None, dt.datetime(2025, 5, 2))],
+                                  "note_date date, summary string, created_at timestamp_ntz")
+
+    def short(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"note_date": pdf["note_date"], "summary": pdf["context"].str.len().astype(str)})
+    got = reports.insight_backfill(ship, notes, short).collect()
+    assert [r.note_date for r in got] == [dt.date(2025, 5, 2)] and got[0].summary.isdigit()
