@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports
-from ..sources.tables import read_table
+from ..sources.derived import fingerprint
+from ..sources.tables import read_table, table_path
 from .shipments import shipments_table
 
 
@@ -19,8 +20,17 @@ def insight_backfill(spark: SparkSession, base_dir: str, summariser=None) -> Dat
 
 
 def detailed_report(spark: SparkSession, base_dir: str, items=None, categories=None, from_date=None,
-                    to_date=None) -> DataFrame:
-    return reports.detailed_report(shipments_table(spark, base_dir), items, categories, from_date, to_date)
+                    to_date=None, cache: bool = True) -> DataFrame:
+    """The nested report; stored as a JSON document keyed by its request and reused for 24 hours
+    when the session names a shared checkpoint folder."""
+    def build():
+        return reports.detailed_report(shipments_table(spark, base_dir), items, categories, from_date, to_date)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not cache or not root:
+        return build()
+    params = {"base_dir": base_dir, "items": items, "categories": categories, "from_date": from_date,
+              "to_date": to_date, "input": fingerprint(spark, [table_path(base_dir, "ship_rows")])}
+    return reports.cached_report(spark, build, f"{root.rstrip('/')}/report-cache", "detailed", params)
 
 
 def markdown_report(spark: SparkSession, base_dir: str, items=None, categories=None, from_date=None,

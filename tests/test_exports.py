@@ -90,3 +90,10 @@ def test_markdown_report_lists_every_day(spark, small_dir):
     days = sales_ops.daily_totals(shipments_table(spark, small_dir)).count()
     assert md.markdown.count("\n| 20") == days
 
+
+
+def test_cached_detailed_report_equals_the_direct_one(spark, small_dir):
+    direct = report_jobs.detailed_report(spark, small_dir, cache=False).collect()[0]
+    first = report_jobs.detailed_report(spark, small_dir).collect()[0]
+    again = report_jobs.detailed_report(spark, small_dir).collect()[0]
+    assert direct == first == again
