@@ -1,4 +1,4 @@
-WITH f AS (SELECT * FROM {{recent_mean_rows}} x),
+WITH f AS (SELECT * FROM {{forecast_recent_mean}} x),
 last AS (SELECT category, arg_max(y, ds) AS y FROM {{category_series}} s GROUP BY 1),
 c AS (SELECT f.*, CAST(ceil(1.1::DOUBLE * last.y) AS DOUBLE) AS cap FROM f JOIN last USING (category))
 SELECT category, ds,

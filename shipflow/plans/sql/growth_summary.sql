@@ -1,4 +1,4 @@
-WITH g AS (SELECT * FROM {{top_growth_rows}} x),
+WITH g AS (SELECT * FROM {{top_growth}} x),
 c AS (SELECT string_agg(category || '(' || printf('%+.1f', cat_pct) || '%↑)', ', ' ORDER BY cat_rank) AS ct, count(*) AS n
       FROM (SELECT DISTINCT cat_rank, category, cat_pct FROM g) u),
 i AS (SELECT string_agg(category || ': ' || items, '; ' ORDER BY cat_rank) AS it FROM (
