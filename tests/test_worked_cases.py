@@ -230,3 +230,15 @@ def test_trend_view_bounds_and_prior_year(spark):
     assert leap.prev_boxes is None
     ship2 = sync.shipment_sync(ship_rows(spark, [("2024-02-28", "A", "X", "3"), ("2025-02-28", "A", "X", "4")]))
     assert sales.trend_view(ship2).where("ship_date = '2025-02-28'").collect()[0].prev_boxes == 3.0
+
+
+def test_menu_order_is_korean_and_natural(spark):
+    from shipflow.functions.ranking import number_rows
+    from shipflow.functions.text import natural_key
+
+    names = spark.createDataFrame([("다",), ("가",), ("나",)], "n string")
+    got = number_rows(names, [F.collate(F.col("n"), "ko").asc(), F.col("n").asc()], name="p").orderBy("p").collect()
+    assert [r.n for r in got] == ["가", "나", "다"]
+    locs = spark.createDataFrame([("A-10",), ("A-2",), ("B-1",), ("3",)], "loc string")
+    ordered = [r.loc for r in locs.orderBy(natural_key("loc")).collect()]
+    assert ordered == ["3", "A-2", "A-10", "B-1"]
