@@ -242,3 +242,12 @@ def test_menu_order_is_korean_and_natural(spark):
     locs = spark.createDataFrame([("A-10",), ("A-2",), ("B-1",), ("3",)], "loc string")
     ordered = [r.loc for r in locs.orderBy(natural_key("loc")).collect()]
     assert ordered == ["3", "A-2", "A-10", "B-1"]
+
+
+def test_filters_matching_nothing_give_empty_results(spark, small_dir):
+    from shipflow.plans import inventory as inventory_jobs
+
+    assert inventory_jobs.inventory_view(spark, small_dir, {"location": ["no such place"]}).count() == 0
+    assert sales.top_items(sync.shipment_sync(ship_rows(spark, DIRTY)), categories=["none"]).count() == 0
+    empty = sync.shipment_sync(ship_rows(spark, DIRTY)).limit(0)
+    assert sales.sales_summary(empty).count() == 0 and sales.trend_view(empty).count() == 0
