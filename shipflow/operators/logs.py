@@ -15,10 +15,9 @@ def access_log_report(parsed: DataFrame, names: DataFrame) -> DataFrame:
     reqs = _labelled(parsed.where(F.col("ts").isNotNull() & F.col("ip").isNotNull()), names)
     visitor = F.when(F.col("_name").isNotNull() & (F.col("_name") != ""), F.col("_name")).otherwise(F.col("ip"))
     reqs = reqs.select(F.hour("ts").cast("int").alias("hour"), visitor.alias("visitor"))
-    counts = reqs.groupBy("hour").agg(F.count(F.lit(1)).alias("requests"))
-    visitors = (reqs.select("hour", "visitor").distinct().groupBy("hour")
-                    .agg(F.array_sort(F.collect_list("visitor")).alias("visitors")))
-    return counts.join(visitors, "hour").select("hour", "requests", "visitors")
+    # one aggregation: counts and visitor sets are both combined map-side before the shuffle
+    return reqs.groupBy("hour").agg(F.count(F.lit(1)).alias("requests"),
+                                    F.array_sort(F.collect_set("visitor")).alias("visitors"))
 
 
 def unnamed_visitors(parsed: DataFrame, names: DataFrame) -> DataFrame:
