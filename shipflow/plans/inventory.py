@@ -44,3 +44,12 @@ def publish_inventory(spark: SparkSession, base_dir: str, table_root: str, allow
 
     raw = read_table(spark, base_dir, "stock_rows")
     return publish_table(spark, sync.inventory_sync(raw), raw, table_root, allow_empty)
+
+
+def export_inventory_csv(spark: SparkSession, base_dir: str, out_path: str) -> DataFrame:
+    """Write the inventory export as one UTF-8 CSV file (byte-order mark, quoted values) in a new folder."""
+    from ..sources.sinks import write_lines
+
+    lines = inventory_csv_export(spark, base_dir)
+    write_lines(lines, out_path, num_files=1)
+    return lines

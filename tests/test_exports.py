@@ -97,3 +97,10 @@ def test_cached_detailed_report_equals_the_direct_one(spark, small_dir):
     first = report_jobs.detailed_report(spark, small_dir).collect()[0]
     again = report_jobs.detailed_report(spark, small_dir).collect()[0]
     assert direct == first == again
+
+
+def test_inventory_export_writes_one_file(spark, small_dir, run_dir):
+    out = os.path.join(run_dir, "inventory_csv")
+    inventory.export_inventory_csv(spark, small_dir, out)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
