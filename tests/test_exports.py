@@ -104,3 +104,10 @@ def test_inventory_export_writes_one_file(spark, small_dir, run_dir):
     inventory.export_inventory_csv(spark, small_dir, out)
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_quarantine_table_holds_the_flagged_rows(spark, small_dir, run_dir):
+    from shipflow.plans import shipments
+
+    stored = shipments.shipment_quarantine(spark, small_dir, os.path.join(run_dir, "quarantine"))
+    assert stored.count() == shipments.shipment_row_checks(spark, small_dir).count() > 0
