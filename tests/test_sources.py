@@ -119,3 +119,12 @@ def test_backfill_with_a_custom_summariser(spark):
         return pd.DataFrame({"note_date": pdf["note_date"], "summary": pdf["context"].str.len().astype(str)})
     got = reports.insight_backfill(ship, notes, short).collect()
     assert [r.note_date for r in got] == [dt.date(2025, 5, 2)] and got[0].summary.isdigit()
+
+
+def test_read_sheet_combines_files_with_different_headers(spark, run_dir):
+    with open(os.path.join(run_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("일자,품목\n2025-05-01,A\n")
+    with open(os.path.join(run_dir, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("품목, 일자 ,분류\nB,2025-05-02,X\n")
+    rows = sorted((r.item, r.ship_date, r.category) for r in sheets.read_sheet(spark, run_dir, SHIPMENT_HEADERS).collect())
+    assert rows == [("A", "2025-05-01", None), ("B", "2025-05-02", "X")]
