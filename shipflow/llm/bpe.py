@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a worker remembers.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 200_000
 END = "</w>"
 
 
@@ -32,6 +32,14 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+def token_texts(spec: dict) -> np.ndarray:
+    """The text of each token id, special tokens included."""
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    out = np.full(max(ids.values()) + 1, "", dtype=object)
+    out[list(ids.values())] = list(ids)
+    return out
+
+
 class WordTokenizer:
     """The encoder described by a tokenizer file whose vocabulary marks the ends of words."""
 
@@ -43,9 +51,7 @@ class WordTokenizer:
         self.ids = dict(model["vocab"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.size = max([*self.ids.values(), *self.special.values()]) + 1
-        self.tokens = np.full(self.size, "", dtype=object)
-        for token, i in [*self.ids.items(), *self.special.items()]:
-            self.tokens[i] = token
+        self.tokens = token_texts(spec)
         self.reach: dict[str, int] = {}  # by the first four characters, the longest entry that starts so
         for token in self.ids:
             self.reach[token[:4]] = max(self.reach.get(token[:4], 0), len(token))
@@ -194,10 +200,6 @@ class WordTokenizer:
         for found in run:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32)
 
-    def decode(self, ids) -> str:
-        """Tokens joined by spaces, special tokens included."""
-        return " ".join(self.tokens[np.asarray(ids, dtype=np.int64)])
-
 
 def tokenizer_text(path: str | None = None) -> str:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -228,8 +230,8 @@ def decode(encoded: DataFrame, path: str | None = None, column: str = "ids", to:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(shared.value)
+        tokens = token_texts(json.loads(shared.value))
         for ids in batches:
-            yield pd.Series([None if i is None else tokenizer.decode(i) for i in ids], dtype=object)
+            yield pd.Series([None if i is None else " ".join(tokens[i]) for i in ids], dtype=object)
 
     return encoded.withColumn(to, text.asNondeterministic()(column))

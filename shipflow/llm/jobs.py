@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, host_lines, warc
+from . import bpe, decontaminate, host_lines, passages, quality, toxicity, warc
+from .labelled import held_out
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,3 +45,25 @@ def tokenize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_line_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality rules on words and on lines that many documents of a source share."""
     return host_lines.apply_quality_rules(table(spark, base_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document by a model fitted without the held-out quarter of the labels."""
+    docs, fold = table(spark, base_dir, "documents").select("doc_id", "text"), held_out(4, 2)
+    model = quality.fit_quality(docs, table(spark, base_dir, "labels"), fold)
+    return quality.score_quality(docs, model).select(
+        "doc_id", fold.alias("held_out"), "score", (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document by a grammar learned without the held-out fifth of the labels."""
+    docs, fold = table(spark, base_dir, "documents").select("doc_id", "text"), held_out(5, 0)
+    grammar = toxicity.fit_toxicity(docs, table(spark, base_dir, "labels"), fold)
+    return toxicity.score_toxicity(docs, grammar).select(
+        "doc_id", fold.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without passages of 20 words or more that earlier documents hold."""
+    found = passages.remove_repeated_passages(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
