@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, host_lines, passages, quality, toxicity, warc
+from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, toxicity, warc
+from . import near_documents as near
 from .labelled import held_out
 
 
@@ -67,3 +68,14 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without passages of 20 words or more that earlier documents hold."""
     found = passages.remove_repeated_passages(table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without lines that nearly equal an earlier line of the corpus."""
+    found = fuzzy_lines.drop_similar_lines(table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class and number of near documents of every document."""
+    return near.near_documents(table(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links")

@@ -16,19 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .anchors import anchor_runs, run_hashes, word_hashes, word_spans
+from .common import identified
 
 WINDOW, SEED = 20, 8
 #: Bytes kept of each window's hash; the 8 bytes of its anchor's hash must match as well.
 CHECK = 5
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """Text with ``id`` (a null doc_id comes first) and ``tag``, which tells rows of one doc_id apart by their text."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.coalesce("doc_id", F.lit(-2 ** 63)).cast("bigint").alias("id"),
-                       F.hash(text).alias("tag"))
-
-
 def anchor_rows(text: str, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Of each anchor: its hash, its first window, and the hashes of its windows in a row."""
     data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
