@@ -45,6 +45,22 @@ def let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def may_match(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among the values in the only column of ``keys``.
+
+    Filters a large side before a join shuffles it. The keys' hashes mark bits of a map of 2^27 bits, so at
+    most 16 MB are broadcast whatever the number of keys. Rows that match always pass; the more keys, the
+    more others pass too, and the join that follows drops them.
+    """
+    bit = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 27)).cast("bigint")
+    split = lambda c: [F.floor(bit(c) / 32768).alias("_bucket"), (bit(c) % 32768).alias("_bit")]
+    maps = keys.select(*split(keys.columns[0])).groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    byte = F.conv(F.hex(F.expr("substring(_map, cast(_bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = F.expr("_bit % 8").cast("int")
+    return (df.select("*", *split(column)).join(F.broadcast(maps), "_bucket")
+              .where(byte.bitwiseAND(F.call_function("shiftleft", F.lit(1), marked)) != 0).drop("_bucket", "_bit", "_map"))
+
+
 def pieces(texts, limit: int = 1 << 20) -> Iterator[list[bytes]]:
     """Texts as UTF-8 in runs of about ``limit`` bytes, so array work on them has bounded memory."""
     run, size = [], 0

@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import connected, identified, let, stored
+from .common import connected, identified, let, may_match, stored
 
 SHINGLE, BANDS, ROWS = 8, 6, 4
 SIMILARITY = 0.8
 #: Shingles per bin that are expected to pass the threshold. Larger hashes cannot be the bin's smallest,
 #: but for one line in e^4 and bin.
 PER_BIN = 4
+#: These first shingles always count, for lines that repeat few shingles many times.
+FIRST = 64
 WORD = r"[^\s]"
 
 
@@ -40,9 +42,10 @@ def band_keys(lines: DataFrame) -> DataFrame:
     hashes = (lines.select("line_id", F.encode("line", "UTF-16BE").alias("b")).where(F.length("b") >= 2 * SHINGLE)
                    .select("line_id", "b", count.cast("bigint").alias("n"),
                            F.explode(F.sequence(F.lit(1), F.length("b") - (2 * SHINGLE - 1), F.lit(2))).alias("i"))
-                   .select("line_id", "n", F.hash(F.substring("b", F.col("i"), F.lit(2 * SHINGLE))).alias("h"))
-                   .select("line_id", "n", F.pmod("h", F.lit(bins)).alias("bin"), F.col("h").bitwiseAND(0x7FFFFFFF).alias("v"))
-                   .where(F.col("v") * F.col("n") < F.lit(PER_BIN * bins << 31)))
+                   .select("line_id", "n", "i", F.hash(F.substring("b", F.col("i"), F.lit(2 * SHINGLE))).alias("h"))
+                   .select("line_id", "n", "i", F.pmod("h", F.lit(bins)).alias("bin"), F.col("h").bitwiseAND(0x7FFFFFFF).alias("v"))
+                   .where((F.col("v") * F.col("n") < F.lit(PER_BIN * bins << 31)) | (F.col("i") <= 2 * FIRST))
+                   .select("line_id", "bin", F.shiftright("v", 15).alias("v")))  # 16 bits tell smallest hashes apart
     signature = hashes.groupBy("line_id").agg(*[F.min(F.when(F.col("bin") == k, F.col("v"))).alias(f"m{k}") for k in range(bins)])
     bands = [[f"m{band * ROWS + row}" for row in range(ROWS)] for band in range(BANDS)]
     keys = F.array(*[F.when(F.coalesce(*own).isNotNull(), F.xxhash64(F.lit(band), *own)) for band, own in enumerate(bands)])
@@ -66,8 +69,10 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     bands = stored(band_keys(lines), "line-bands")
     groups = bands.groupBy("key").agg(F.min("line_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = stored(bands.join(groups, "key").select("key", "line_id", "leader"), "line-groups")
-    texts = lines.join(members.select("line_id").distinct(), "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
+    groups = stored(groups, "line-leaders")
+    members = stored(may_match(bands, "key", groups.select("key")).join(groups, "key").select("key", "line_id", "leader"), "line-groups")
+    wanted = members.select("line_id").distinct()
+    texts = may_match(lines, "line_id", wanted).join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
     sets = stored(texts.select("line_id", shingle_set(F.col("line")).alias("shingles")), "line-shingles")
     pairs = members.where("line_id != leader").select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct()
     led = stored(verified(pairs, sets, similarity), "line-links")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, toxicity, warc
+from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, suffixes, toxicity, warc
 from . import near_documents as near
 from .labelled import held_out
 
@@ -79,3 +79,9 @@ def similar_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class and number of near documents of every document."""
     return near.near_documents(table(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents without byte strings of 400 or more that occur anywhere else."""
+    found = suffixes.remove_repeated_bytes(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -3,10 +3,11 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import pytest
 
-from shipflow.llm import jobs, passages
+from shipflow.llm import jobs, passages, suffixes
 
 
 def texts_with_repeats():
@@ -51,3 +52,30 @@ def test_repeated_passages_of_odd_texts(spark):
 def test_repeated_passages(spark, data_root, name):
     got = jobs.repeated_passages(spark, os.path.join(data_root, name)).collect()
     assert sorted(map(tuple, got)) == sorted(repeated_words(folder_texts(spark, data_root, name)))
+
+
+def repeated_bytes(docs, length=400):
+    data, count = [(d, (t or "").encode()) for d, t in docs], Counter()
+    for _, b in data:
+        count.update(hash(b[i:i + length]) for i in range(len(b) - length + 1))
+    for d, b in data:
+        gone = bytearray(len(b))
+        for i in range(len(b) - length + 1):
+            if count[hash(b[i:i + length])] > 1:
+                gone[i:i + length] = b"\1" * length
+        spans = len(re.findall(rb"\x01+", bytes(gone)))
+        yield d, len(b), sum(gone), spans, hashlib.sha256(bytes(x for x, g in zip(b, gone) if not g)).hexdigest()
+
+
+def test_repeated_bytes_of_odd_texts(spark):
+    texts = texts_with_repeats()
+    got = suffixes.remove_repeated_bytes(documents(spark, texts), length=100).collect()
+    want = {d: tuple(x) for d, *x in repeated_bytes(list(enumerate(texts)), 100)}
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == want
+    assert suffixes.remove_repeated_bytes(documents(spark, texts).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
+def test_repeated_bytes(spark, data_root, name):
+    got = jobs.repeated_bytes(spark, os.path.join(data_root, name)).collect()
+    assert sorted(map(tuple, got)) == sorted(repeated_bytes(folder_texts(spark, data_root, name)))
