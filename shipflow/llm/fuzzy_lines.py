@@ -52,12 +52,15 @@ def band_keys(lines: DataFrame) -> DataFrame:
     return signature.select("line_id", F.explode(keys).alias("key")).where("key IS NOT NULL")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) and whether their exact similarity reaches the threshold."""
-    left, right = (sets.select(F.col("line_id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    return pairs.join(left, "a").join(right, "b").select(
-        "a", "b", (shared / (F.size("sa") + F.size("sb") - shared) >= similarity).alias("linked"))
+def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) and whether their exact similarity reaches the threshold.
+
+    The joins move lines, which are eight times shorter than their sets of hashes.
+    """
+    left, right = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"l{c}")) for c in "ab")
+    similar = let(shingle_set(F.col("la")), lambda a: let(shingle_set(F.col("lb")), lambda b: let(
+        F.size(F.array_intersect(a, b)), lambda shared: shared / (F.size(a) + F.size(b) - shared) >= similarity)))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", similar.alias("linked"))
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -73,14 +76,14 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     members = stored(may_match(bands, "key", groups.select("key")).join(groups, "key").select("key", "line_id", "leader"), "line-groups")
     wanted = members.select("line_id").distinct()
     texts = may_match(lines, "line_id", wanted).join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
-    sets = stored(texts.select("line_id", shingle_set(F.col("line")).alias("shingles")), "line-shingles")
+    texts = stored(texts, "line-texts")
     pairs = members.where("line_id != leader").select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct()
-    led = stored(verified(pairs, sets, similarity), "line-links")
+    led = stored(verified(pairs, texts, similarity), "line-links")
     failed = (members.join(led.where("NOT linked"), (F.col("line_id") == F.col("a")) & (F.col("leader") == F.col("b")))
                      .select("key", "a", "b"))
     rest = (failed.join(members.select("key", "line_id"), "key").where("line_id != a AND line_id != b")
                   .select(F.least("a", "line_id").alias("a"), F.greatest("a", "line_id").alias("b")).distinct())
-    links = led.where("linked").select("a", "b").union(verified(rest, sets, similarity).where("linked").select("a", "b"))
+    links = led.where("linked").select("a", "b").union(verified(rest, texts, similarity).where("linked").select("a", "b"))
     return connected(links).withColumnRenamed("id", "line_id")
 
 

@@ -22,6 +22,7 @@ from .common import identified, may_match, stored
 from .passages import removed_mask
 
 LENGTH = 400
+RUN_BYTES = 8 << 20  # of suffixes sorted into one run
 HEAD = 8  # bytes of the anchor's hash in front of each suffix
 RUN = "bucket int, shared array<int>, rest array<binary>, before array<binary>, low array<int>, id array<bigint>, place array<bigint>"
 
@@ -131,7 +132,7 @@ def repeated_byte_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for seed, *rest, suffix in zip(*(batch.column(c).to_pylist() for c in ("seed", "id", "place", "before", "suffix"))):
                 held.append((seed % buckets, (seed & (1 << 64) - 1).to_bytes(HEAD, "big") + suffix, *rest))
                 size += len(suffix)
-            if size > 48 << 20:
+            if size > RUN_BYTES:
                 yield runs(held)
                 held, size = [], 0
         if held:
