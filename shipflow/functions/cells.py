@@ -79,7 +79,8 @@ def sum0(c, to_type: str | None = None) -> Column:
 
 
 def shortest_text(c) -> Column:
-    """A number as its shortest decimal text: 1200 rather than 1200.0, 12.5 as is."""
+    """A number as its shortest decimal text: 1200 rather than 1200.0, 12.5 as is, never in scientific notation."""
     c = col_(c)
     whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e15))
-    return F.when(c.isNull(), None).when(whole, F.floor(c).cast("bigint").cast("string")).otherwise(c.cast("string"))
+    return F.when(c.isNull(), None).when(whole, F.floor(c).cast("bigint").cast("string")).otherwise(
+        F.coalesce(F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"\.?0+$", ""), c.cast("string")))

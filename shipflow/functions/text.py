@@ -21,6 +21,6 @@ def natural_key(c, width: int = 20) -> Column:
 
 
 def parse_price_text(c) -> Column:
-    """Price text without white space, commas and the won sign, as a long when it is all digits."""
-    t = F.regexp_replace(col_(c), r"[\s,원]", "")
+    """Price text without white space (no-break spaces too), commas and the won sign, as a long when it is all digits."""
+    t = F.regexp_replace(col_(c), r"(?U)[\s,원]", "")
     return F.when(t.rlike(r"^\d+$"), t).try_cast("bigint")

@@ -111,12 +111,13 @@ def cast_by_name(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     keep = keep or []
     cols = []
     for c in df.columns:
+        cell = F.col("`" + c.replace("`", "``") + "`")  # a header may hold a dot
         if c in keep:
-            cols.append(F.col(c))
+            cols.append(cell)
         elif any(w in c for w in DATE_WORDS):
-            cols.append(parse_date(c, SHIPMENT_DATE_FORMATS).alias(c))
+            cols.append(parse_date(cell, SHIPMENT_DATE_FORMATS).alias(c))
         elif any(w in c for w in NUMBER_WORDS):
-            cols.append(parse_number(c).alias(c))
+            cols.append(parse_number(cell).alias(c))
         else:
-            cols.append(blank_to_null(c).alias(c))
+            cols.append(blank_to_null(cell).alias(c))
     return df.select(*cols)
