@@ -60,6 +60,12 @@ def _ridge(X: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:
         return np.linalg.lstsq(A, b, rcond=None)[0]
 
 
+def _huber(resid: np.ndarray, bend: float = 3.0) -> np.ndarray:
+    """Weights of a loss that is quadratic up to ``bend`` standard deviations and linear beyond."""
+    spread = 1.4826 * float(np.median(np.abs(resid)))
+    return np.minimum(1.0, bend * spread / np.maximum(np.abs(resid), 1e-12)) if spread > 0 else np.ones_like(resid)
+
+
 def additive_fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec, holidays: np.ndarray | None = None,
                  regressors: np.ndarray | None = None):
     """Fit on rows with finite y and predict every row.
@@ -74,7 +80,7 @@ def additive_fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec, holidays:
     d0, d1 = days[hist].min(), days[hist].max()
     span = max(float(d1 - d0), 1.0)
     t = (days - d0) / span
-    scale = float(np.max(np.abs(y[hist]))) or 1.0
+    scale = float(np.quantile(np.abs(y[hist]), 0.99)) or float(np.max(np.abs(y[hist]))) or 1.0
     ys = np.where(hist, y, 0.0) / scale
     cols, pens = [np.ones_like(t), t], [0.0, 1e-6]
     if spec.changepoint_dates is not None:
@@ -114,17 +120,21 @@ def additive_fit(days: np.ndarray, y: np.ndarray, spec: AdditiveSpec, holidays:
     is_cp = np.zeros(len(pen), dtype=bool)
     is_cp[2:n_trend] = True
     Xh, yh = X[hist], ys[hist]
-    sigma2 = max(float(np.var(yh)), 1e-8) * 0.1
+    weights = _huber(yh - np.median(yh))
+    sigma2 = max(float(np.average((yh - np.median(yh)) ** 2, weights=weights)), 1e-8) * 0.1
     delta = np.full(int(is_cp.sum()), spec.changepoint_prior)
     # The Laplace prior on changepoint deltas is met by iteratively reweighted ridge penalties:
     # |d| is replaced by d^2 / |d_prev|, which converges to the L1-penalised solution.
+    # Single days far from all others, such as a bulk order, are weighted down in the same steps.
     for _ in range(6):
         p = pen * sigma2
         p[is_cp] = sigma2 / (spec.changepoint_prior * np.maximum(np.abs(delta), 1e-4))
-        beta = _ridge(Xh, yh, p)
+        root = np.sqrt(weights)
+        beta = _ridge(Xh * root[:, None], yh * root, p)
         delta = beta[is_cp]
         resid = yh - Xh @ beta
-        sigma2 = max(float(np.mean(resid ** 2)), 1e-8)
+        weights = _huber(resid)
+        sigma2 = max(float(np.mean(weights * resid ** 2)), 1e-8)
     pred = X @ beta
     if not np.all(np.isfinite(pred)):
         raise FitError("non-finite prediction")

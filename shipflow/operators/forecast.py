@@ -20,6 +20,8 @@ from ..functions.calendar import calendar_dummies, event_flags
 from .baseline import clamp_forecast, forecast_recent_mean, future_days
 
 EPOCH = "1970-01-01"
+#: Days whose regressor values stand for the future.
+RECENT_DAYS = 28
 CUSTOM_REGRESSORS = ([f"dow_{i}" for i in range(7)] + ["period_1", "period_2", "period_3"]
                      + [f"season_{s}" for s in ("spring", "summer", "autumn", "winter")]
                      + ["move_season", "new_term", "covid_lockdown", "no_event"])
@@ -39,7 +41,10 @@ def forecast_schema(df: DataFrame, keys: list[str], extra: list[T.StructField] |
 
 def design_frame(series: DataFrame, keys: list[str], periods: int, holidays: DataFrame | None = None,
                  regressors: DataFrame | None = None, regressor_cols: list[str] | None = None) -> DataFrame:
-    """History rows plus future rows (y null), with holiday names and regressors attached."""
+    """History rows plus future rows (y null), with holiday names and regressors attached.
+
+    Days without a regressor value, all future days among them, take its recent mean (``carry_forward``).
+    """
     last = series.groupBy(*keys).agg(F.max("ds").alias("_last"))
     future = future_days(last, keys, periods).withColumn("y", F.lit(None).cast("double"))
     frame = series.select(*keys, "ds", F.col("y").cast("double")).unionByName(future.select(*keys, "ds", "y"))
@@ -53,9 +58,23 @@ def design_frame(series: DataFrame, keys: list[str], periods: int, holidays: Dat
         frame = frame.withColumn("holidays", F.lit(None).cast("array<string>"))
     if regressors is not None:
         frame = frame.join(regressors, [*keys, "ds"], "left")
-    for c in regressor_cols or []:
-        frame = frame.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0)))
-    return frame
+    return carry_forward(frame, keys, regressor_cols) if regressor_cols else frame
+
+
+def carry_forward(frame: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Fill gaps in ``columns`` with the mean of the series' last ``RECENT_DAYS`` observed days of that weekday.
+
+    Weekdays without a value there take the mean of all these days, and series without any take 0.
+    """
+    frame = frame.withColumns({"_weekday": F.dayofweek("ds"), **{c: F.col(c).cast("double") for c in columns}})
+    seen = frame.where(F.col("y").isNotNull())
+    last = seen.groupBy(*keys).agg(F.max("ds").alias("_last"))
+    recent = seen.join(last, keys).where(F.col("ds") > F.date_sub("_last", RECENT_DAYS))
+    by_weekday = recent.groupBy(*keys, "_weekday").agg(*[F.avg(c).alias(f"_{c}_weekday") for c in columns])
+    overall = recent.groupBy(*keys).agg(*[F.avg(c).alias(f"_{c}_recent") for c in columns])
+    filled = frame.join(by_weekday, [*keys, "_weekday"], "left").join(overall, keys, "left")
+    return (filled.withColumns({c: F.coalesce(c, f"_{c}_weekday", f"_{c}_recent", F.lit(0.0)) for c in columns})
+                  .drop("_weekday", *[f"_{c}_{of}" for c in columns for of in ("weekday", "recent")]))
 
 
 def _holiday_matrix(pdf: pd.DataFrame) -> np.ndarray | None:
@@ -95,7 +114,7 @@ def _additive_group(keys: list[str], spec: fits.AdditiveSpec, regressor_cols: li
                                  int(pdf["monthly_order"].iloc[0]))
             if custom:
                 cps = fits.spring_autumn_changepoints(int(days[hist].min()), int(days[hist].max()))
-                use = replace(spec, changepoint_dates=cps)
+                use = replace(use, changepoint_dates=cps)
             reg = pdf[regressor_cols].to_numpy(dtype=float) if regressor_cols else None
             yhat, lo, hi = fits.additive_fit(days, y, use, _holiday_matrix(pdf), reg)
         except Exception:
@@ -207,7 +226,7 @@ def forecast_arima(series: DataFrame, keys: list[str], steps: int = 10) -> DataF
 
 def forecast_sarimax(series: DataFrame, keys: list[str], periods: int = 30, season: int = 12,
                      regressors: DataFrame | None = None, exog_cols: list[str] | None = None) -> DataFrame:
-    """Seasonal ARIMA (1,1,1)x(1,1,1)_season with summed regressors (0 in the future), truncated values."""
+    """Seasonal ARIMA (1,1,1)x(1,1,1)_season with summed regressors (recent weekday means in the future), truncated values."""
     exog_cols = list(exog_cols or [])
     frame = design_frame(series, keys, periods, None, regressors, exog_cols)
     fn = _sarima_group(keys, periods, 1, 1, season, True, exog_cols, True, fits.Z95)

@@ -46,6 +46,13 @@ def regressor_sums(shipments: DataFrame, key: str = "category") -> DataFrame:
                 .agg(sum0("units").alias("units_sum"), sum0(F.col("amount").cast("double")).alias("amount_sum")))
 
 
+def price_per_box(shipments: DataFrame, key: str = "category") -> DataFrame:
+    """Daily amount for each box per key; null on days without boxes."""
+    rows = shipments.where(F.col("ship_date").isNotNull() & F.col(key).isNotNull())
+    price = F.try_divide(F.sum(F.col("amount").cast("double")), F.sum(F.col("boxes").cast("double")))
+    return rows.groupBy(key, F.col("ship_date").alias("ds")).agg(price.alias("price_per_box"))
+
+
 def lag_and_slope(series: DataFrame, keys: list[str], value: str = "y") -> DataFrame:
     """lag1, lag7 (by row, 0 when missing), diff1, diff7 and the 7-row least-squares slope."""
     w = Window.partitionBy(*keys).orderBy("ds")

@@ -12,6 +12,7 @@ from .shipments import shipments_table
 
 CATEGORY = ["category"]
 REGRESSORS = ["units_sum", "amount_sum"]
+PRICE = ["price_per_box"]
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -26,9 +27,8 @@ def forecast_additive(spark: SparkSession, base_dir: str, periods: int = 30) ->
 
 def forecast_custom(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
     ship, s, hol = _inputs(spark, base_dir)
-    regs = series.regressor_sums(ship)
-    return forecast.forecast_additive(s, CATEGORY, periods, hol, custom=True, regressors=regs,
-                                      regressor_cols=REGRESSORS)
+    return forecast.forecast_additive(s, CATEGORY, periods, hol, custom=True, regressors=series.price_per_box(ship),
+                                      regressor_cols=PRICE)
 
 
 def forecast_safe(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
@@ -136,9 +136,8 @@ def forecast_request(spark: SparkSession, base_dir: str, items=None, categories=
     ship = sales.filter_shipments(shipments_table(spark, base_dir), items, categories, from_date, to_date)
     s = series.category_series(ship)
     hol = read_table(spark, base_dir, "holiday_days")
-    regs = series.regressor_sums(ship)
-    fc = forecast.forecast_safe(s, CATEGORY, periods, hol, custom=use_custom, regressors=regs,
-                                regressor_cols=REGRESSORS)
+    fc = forecast.forecast_safe(s, CATEGORY, periods, hol, custom=use_custom, regressors=series.price_per_box(ship),
+                                regressor_cols=PRICE)
     if last_date is None:
         return fc.withColumn("yhat_corrected", F.lit(None).cast("double"))
     cut = F.lit(str(last_date)).cast("date")

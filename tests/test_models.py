@@ -1,17 +1,19 @@
 """Forecasters recover known structure from synthetic series (made up for the test) and behave per series."""
 
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shipflow.functions import fits
-from shipflow.operators import forecast, residual, tuning
+from shipflow.operators import forecast, residual, series, tuning
+from shipflow.plans.shipments import shipments_table
 
 
-def _frame(spark, series: dict[str, np.ndarray], start=dt.date(2023, 1, 1)):
-    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, ys in series.items() for i, v in enumerate(ys)]
+def _frame(spark, values: dict[str, np.ndarray], start=dt.date(2023, 1, 1)):
+    rows = [(k, start + dt.timedelta(days=i), float(v)) for k, ys in values.items() for i, v in enumerate(ys)]
     return spark.createDataFrame(rows, "category string, ds date, y double")
 
 
@@ -114,3 +116,41 @@ def test_tuned_parameters_reach_the_fit(spark):
     assert len(tuned) == len(plain) == 125
     assert any(abs(x.yhat - y.yhat) > 1e-9 for x, y in zip(sorted(tuned, key=lambda r: r.ds),
                                                           sorted(plain, key=lambda r: r.ds)))
+
+
+def test_one_bulk_order_does_not_bend_the_forecast():
+    rng = np.random.default_rng(6)
+    n = 400
+    y = 20 + 5 * np.sin(2 * np.pi * np.arange(n) / 7) + rng.normal(0, 1, n)
+    y[250] = 5000
+    yhat, _, _ = fits.additive_fit(np.arange(n + 28.0), np.r_[y, np.full(28, np.nan)], fits.AdditiveSpec(seasonalities=[(7.0, 3)]))
+    assert yhat[n:].mean() == pytest.approx(20, abs=2)
+
+
+def test_future_regressors_take_recent_weekday_means(spark):
+    start = dt.date(2024, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(35)]
+    s = _frame(spark, {"a": np.ones(35), "b": np.ones(3)}, start)
+    known = spark.createDataFrame([("a", d, 999.0 if i < 7 else float(d.weekday())) for i, d in enumerate(days)],
+                                  "category string, ds date, price double")
+    frame = forecast.design_frame(s, ["category"], 7, regressors=known, regressor_cols=["price"])
+    rows = frame.where("y IS NULL").collect()
+    assert len(rows) == 14
+    assert all(r.price == (r.ds.weekday() if r.category == "a" else 0.0) for r in rows)
+
+
+def test_held_out_month_of_regressor_forecasts(spark, data_root):
+    """On the days that shipped, the forecast total stays near the actual one."""
+    ship = shipments_table(spark, os.path.join(data_root, "sf0.01"))
+    cut = F.lit("2025-06-01").cast("date")
+    known = ship.where(F.col("ship_date") <= cut)
+    s = series.category_series(known)
+    actual = series.category_series(ship).where((F.col("ds") > cut) & (F.col("ds") <= F.date_add(cut, 28)))
+    custom = forecast.forecast_additive(s, ["category"], 28, clamp=False, custom=True,
+                                        regressors=series.price_per_box(known), regressor_cols=["price_per_box"])
+    seasonal = forecast.forecast_sarimax(s, ["category"], 28, 12, series.regressor_sums(known), ["units_sum", "amount_sum"])
+    ratios = {}
+    for name, fc in (("custom", custom), ("seasonal", seasonal)):
+        both = actual.join(fc.where("is_future").select("category", "ds", "yhat"), ["category", "ds"])
+        ratios[name] = both.agg(F.sum("yhat") / F.sum("y")).first()[0]
+    assert all(0.75 <= r <= 1.25 for r in ratios.values()), ratios
