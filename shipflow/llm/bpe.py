@@ -12,6 +12,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,8 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose tokens a worker remembers.
-CACHE_WORDS = 200_000
+#: Words whose tokens a worker remembers, and pairs of tokens whose compatibility it remembers.
+CACHE_WORDS, CACHE_PAIRS = 200_000, 2_000_000
 END = "</w>"
 
 
@@ -140,6 +141,8 @@ class WordTokenizer:
 
     def compatible(self, codes: np.ndarray) -> np.ndarray:
         """Whether each coded pair (left * size + right) survives merging; new pairs are merged once and kept."""
+        if len(self.pairs) > CACHE_PAIRS:
+            self.pairs, self.fits = self.pairs[:0], self.fits[:0]
         asked = np.unique(codes)
         new = asked[~np.isin(asked, self.pairs, assume_unique=True)]
         if len(new):
@@ -201,6 +204,18 @@ class WordTokenizer:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, found)), dtype=np.int32)
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(description: str) -> WordTokenizer:
+    """One encoder for all tasks of a Python worker, so that each starts with the words of those before it."""
+    return WordTokenizer(description)
+
+
+@lru_cache(maxsize=1)
+def worker_token_texts(description: str) -> np.ndarray:
+    """The token texts for all tasks of a Python worker."""
+    return token_texts(json.loads(description))
+
+
 def tokenizer_text(path: str | None = None) -> str:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
@@ -217,7 +232,7 @@ def encode(docs: DataFrame, path: str | None = None, column: str = "text", to: s
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = WordTokenizer(shared.value)
+        tokenizer = worker_tokenizer(shared.value)
         for texts in batches:
             yield pd.Series(list(tokenizer.encode(texts)), dtype=object)
 
@@ -230,7 +245,7 @@ def decode(encoded: DataFrame, path: str | None = None, column: str = "ids", to:
 
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = token_texts(json.loads(shared.value))
+        tokens = worker_token_texts(shared.value)
         for ids in batches:
             yield pd.Series([None if i is None else " ".join(tokens[i]) for i in ids], dtype=object)
 
