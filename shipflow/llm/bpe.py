@@ -210,12 +210,6 @@ def worker_tokenizer(description: str) -> WordTokenizer:
     return WordTokenizer(description)
 
 
-@lru_cache(maxsize=1)
-def worker_token_texts(description: str) -> np.ndarray:
-    """The token texts for all tasks of a Python worker."""
-    return token_texts(json.loads(description))
-
-
 def tokenizer_text(path: str | None = None) -> str:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
@@ -240,13 +234,9 @@ def encode(docs: DataFrame, path: str | None = None, column: str = "text", to: s
 
 
 def decode(encoded: DataFrame, path: str | None = None, column: str = "ids", to: str = "decoded") -> DataFrame:
-    """Add ``to`` string: the tokens' text joined by spaces; null ids give null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer_text(path))
+    """Add ``to`` string: the tokens' text joined by spaces; null ids give null.
 
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = worker_token_texts(shared.value)
-        for ids in batches:
-            yield pd.Series([None if i is None else " ".join(tokens[i]) for i in ids], dtype=object)
-
-    return encoded.withColumn(to, text.asNondeterministic()(column))
+    The vocabulary is one constant array of the plan, so decoding needs no Python worker beside the encoder's.
+    """
+    texts = F.from_json(F.lit(json.dumps(token_texts(json.loads(tokenizer_text(path))).tolist())), "array<string>")
+    return encoded.withColumn(to, F.array_join(F.transform(column, lambda i: F.get(texts, i)), " "))
