@@ -55,6 +55,17 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
+def add_version(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the version after the latest one and read it back.
+
+    For merges that give the same table when rows arrive again. The number does not come from a stream's
+    batch, so a stream that starts over with a fresh checkpoint goes on from the stored table.
+    """
+    version = (latest_version(df.sparkSession, root) or 0) + 1
+    write_version(df, root, version)
+    return read_version(df.sparkSession, root, version)
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
     v = latest_version(spark, root) if version is None else version
     return None if v is None else spark.read.parquet(version_path(root, v))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.intraday import HOUR_COLUMNS, HOURLY_KEY, unpivot_hours
 from ..operators.sync import last_in_source_order
-from ..sources.versioned import latest_version, read_version, write_version
+from ..sources.versioned import add_version, read_version
 
 HOUR_SHEET_SCHEMA = T.StructType(
     [T.StructField("src_file", T.StringType()), T.StructField("pulled_at", T.TimestampNTZType()),
@@ -41,16 +41,12 @@ def hourly_view(state: DataFrame) -> DataFrame:
     return state.select(*HOURLY_KEY, "cum", F.col("pulled_at").cast("timestamp_ntz").alias("updated_at"))
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str, profile_dir: str,
-                status_dir: str) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, table_dir: str, profile_dir: str, status_dir: str) -> None:
     rows = unpivot_hours(batch)
-    state = read_version(spark, table_dir, latest_version(spark, table_dir, before=batch_id))
-    merged = merge_polls(state, rows)
-    write_version(merged, table_dir, batch_id)
-    write_version(profile_polls(rows), profile_dir, batch_id)
-    stored = read_version(spark, table_dir, batch_id)
+    stored = add_version(merge_polls(read_version(spark, table_dir), rows), table_dir)
+    add_version(profile_polls(rows), profile_dir)
     status = stored.groupBy("site").agg(F.max("pulled_at").alias("last_ingested_at"))
-    write_version(status, status_dir, batch_id)
+    add_version(status, status_dir)
 
 
 def start_hourly_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
@@ -69,7 +65,7 @@ def start_hourly_stream(spark: SparkSession, landing_dir: str, state_root: str,
                                           f"{state_root}/hourly_status")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, table_dir, profile_dir, status_dir)
+        apply_batch(spark, batch, table_dir, profile_dir, status_dir)
 
     writer = polls.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import sync
-from ..sources.versioned import latest_version, read_version, write_version
+from ..sources.versioned import add_version, read_version
 from .snapshots import SHIP_ROWS_SCHEMA
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    state = read_version(spark, table_dir, latest_version(spark, table_dir, before=batch_id))
+def apply_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
+    state = read_version(spark, table_dir)
     if state is None:
         merged = sync.last_in_source_order(sync.parse_shipment_cells(batch), sync.SHIPMENT_KEY,
                                            sync.SHIPMENT_VALUES, keep_order=True)
     else:
         merged = sync.upsert_into(state, batch)
-    write_version(merged.select(*sync.SHIPMENT_COLUMNS, *sync.ORDER_COLS), table_dir, batch_id)
+    add_version(merged.select(*sync.SHIPMENT_COLUMNS, *sync.ORDER_COLS), table_dir)
 
 
 def start_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
@@ -37,7 +37,7 @@ def start_upsert_stream(spark: SparkSession, landing_dir: str, table_dir: str, c
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                apply_batch(spark, batch, batch_id, table_dir)
+                apply_batch(spark, batch, table_dir)
         finally:
             batch.unpersist()
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import sales, sync
-from ..sources.versioned import latest_version, read_version, write_version
+from ..sources.versioned import add_version, read_version
 
 SHIP_ROWS_SCHEMA = T.StructType(
     [T.StructField("src_file", T.StringType()), T.StructField("pulled_at", T.TimestampNTZType()),
@@ -21,25 +21,22 @@ def daily_totals_table(shipments: DataFrame) -> DataFrame:
     return sales.daily_totals(shipments, with_units=True).select("ship_date", "boxes", "units", "amount")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+def apply_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
     """Stage the newest pull seen so far, then rebuild the shipments, overview and daily tables from it."""
     staged_root = f"{root}/staged_pull"
-    staged = read_version(spark, staged_root, latest_version(spark, staged_root, before=batch_id))
+    staged = read_version(spark, staged_root)
     newest = sync.newest_pull(batch)
     if staged is not None:
         both = staged.unionByName(newest)
-        pull = sync.newest_pull(both)
+        pull = sync.newest_pull(both).dropDuplicates()  # a file may arrive again
     else:
         pull = newest
-    write_version(pull, staged_root, batch_id)
-    pull = read_version(spark, staged_root, batch_id)
-    shipments = sync.sync_pull(pull)
-    write_version(shipments, f"{root}/shipments", batch_id)
-    stored = read_version(spark, f"{root}/shipments", batch_id)
-    write_version(sales.overview(stored), f"{root}/overview", batch_id)
-    write_version(daily_totals_table(stored), f"{root}/daily_totals", batch_id)
+    pull = add_version(pull, staged_root)
+    stored = add_version(sync.sync_pull(pull), f"{root}/shipments")
+    add_version(sales.overview(stored), f"{root}/overview")
+    add_version(daily_totals_table(stored), f"{root}/daily_totals")
     status = pull.agg(F.max("pulled_at").alias("pull"), F.current_timestamp().cast("timestamp_ntz").alias("refreshed_at"))
-    write_version(status, f"{root}/refresh_status", batch_id)
+    add_version(status, f"{root}/refresh_status")
 
 
 def start_snapshot_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
@@ -54,7 +51,7 @@ def start_snapshot_stream(spark: SparkSession, landing_dir: str, state_root: str
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                apply_batch(spark, batch, batch_id, state_root)
+                apply_batch(spark, batch, state_root)
         finally:
             batch.unpersist()
 

@@ -43,6 +43,17 @@ def test_hourly_stream_matches_batch_after_restart_and_replay(spark, run_dir):
     assert row.cum == 1005.0 and row.updated_at == dt.datetime(2025, 6, 29, 10)
 
 
+def test_hourly_stream_with_a_new_checkpoint_keeps_the_stored_table(spark, run_dir):
+    landing, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "state", "ckpt"))
+    polls = _polls(spark)
+    for i, p in enumerate(polls):
+        p.write.parquet(os.path.join(landing + str(i), "poll=1"))
+        hourly.start_hourly_stream(spark, landing + str(i), state, ckpt + str(i), available_now=True).awaitTermination()
+    got = hourly.hourly_state(spark, state)
+    want = intraday.hourly_table(polls[0].unionByName(polls[1]).unionByName(polls[2]))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_snapshot_stream_applies_newest_pull(spark, run_dir):
     landing, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "state", "ckpt"))
     p1 = ship_rows(spark, [("2025-05-01", "A", "X", "1", "1", "10"), ("2025-05-02", "A", "X", "2", "2", "20")],
