@@ -14,11 +14,6 @@ from .common import connected, identified, let, may_match, stored
 
 SHINGLE, BANDS, ROWS = 8, 6, 4
 SIMILARITY = 0.8
-#: Shingles per bin that are expected to pass the threshold. Larger hashes cannot be the bin's smallest,
-#: but for one line in e^4 and bin.
-PER_BIN = 4
-#: These first shingles always count, for lines that repeat few shingles many times.
-FIRST = 64
 WORD = r"[^\s]"
 
 
@@ -37,19 +32,14 @@ def shingle_set(line: Column) -> Column:
 
 def band_keys(lines: DataFrame) -> DataFrame:
     """line_id and key of each band of each different line."""
-    bins = BANDS * ROWS
-    count = F.length("b") / 2 - (SHINGLE - 1)
-    hashes = (lines.select("line_id", F.encode("line", "UTF-16BE").alias("b")).where(F.length("b") >= 2 * SHINGLE)
-                   .select("line_id", "b", count.cast("bigint").alias("n"),
-                           F.explode(F.sequence(F.lit(1), F.length("b") - (2 * SHINGLE - 1), F.lit(2))).alias("i"))
-                   .select("line_id", "n", "i", F.hash(F.substring("b", F.col("i"), F.lit(2 * SHINGLE))).alias("h"))
-                   .select("line_id", "n", "i", F.pmod("h", F.lit(bins)).alias("bin"), F.col("h").bitwiseAND(0x7FFFFFFF).alias("v"))
-                   .where((F.col("v") * F.col("n") < F.lit(PER_BIN * bins << 31)) | (F.col("i") <= 2 * FIRST))
-                   .select("line_id", "bin", F.shiftright("v", 15).alias("v")))  # 16 bits tell smallest hashes apart
-    signature = hashes.groupBy("line_id").agg(*[F.min(F.when(F.col("bin") == k, F.col("v"))).alias(f"m{k}") for k in range(bins)])
-    bands = [[f"m{band * ROWS + row}" for row in range(ROWS)] for band in range(BANDS)]
-    keys = F.array(*[F.when(F.coalesce(*own).isNotNull(), F.xxhash64(F.lit(band), *own)) for band, own in enumerate(bands)])
-    return signature.select("line_id", F.explode(keys).alias("key")).where("key IS NOT NULL")
+    found = (lines.select("line_id", F.encode("line", "UTF-16BE").alias("b")).where(F.length("b") >= 2 * SHINGLE)
+                  .select("line_id", "b", F.explode(F.sequence(F.lit(1), F.length("b") - (2 * SHINGLE - 1), F.lit(2))).alias("i"))
+                  .select("line_id", F.hash(F.substring("b", F.col("i"), F.lit(2 * SHINGLE))).alias("h"))
+                  .select("line_id", F.pmod("h", F.lit(BANDS * ROWS)).alias("bin"),
+                          F.shiftright(F.col("h").bitwiseAND(0x7FFFFFFF), 15).alias("v")))  # 16 bits tell smallest hashes apart
+    least = [F.min(F.when(F.col("bin") % ROWS == row, F.col("v"))).alias(f"m{row}") for row in range(ROWS)]
+    bands = found.groupBy("line_id", F.floor(F.col("bin") / ROWS).cast("int").alias("band")).agg(*least)
+    return bands.select("line_id", F.xxhash64("band", *[F.coalesce(f"m{row}", F.lit(-1)) for row in range(ROWS)]).alias("key"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -119,6 +119,23 @@ def test_similar_lines(spark):
     assert fuzzy_lines.drop_similar_lines(docs.limit(0)).count() == 0
 
 
+def dropped_of_pairs(spark, pairs):
+    """How many pairs of similar lines keep only their first line."""
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(x for pair in pairs for x in pair)], "doc_id bigint, text string")
+    gone = {r["doc_id"] for r in fuzzy_lines.drop_similar_lines(docs).where("n_dropped = 1").collect()}
+    assert all(i % 2 for i in gone)
+    return len(gone)
+
+
+def test_lines_that_repeat_one_passage_from_different_starts(spark):
+    rng = random.Random(3)
+    pairs = []
+    for size, times in [(400, 4), (400, 10), (1000, 30)] * 10:
+        passage, start = "".join(rng.choices("abcdefgh ", k=size)), rng.randrange(100, size - 100)
+        pairs.append((passage * times, (passage[start:] + passage[:start]) * times))
+    assert dropped_of_pairs(spark, pairs) == len(pairs)
+
+
 def test_similar_lines_of_a_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
