@@ -1,7 +1,7 @@
 """Keep one of all nearly equal lines of a corpus, in DataFrame functions only.
 
 Lines are compared by their shingles of 8 characters. A one-permutation MinHash (the smallest hash in each of
-24 bins) is banded so that lines of similarity 0.8 almost surely share a band. Lines that share one are
+36 bins) is banded so that lines of similarity 0.8 almost surely share a band. Lines that share one are
 verified by their exact Jaccard similarity, and a distributed union-find turns links into components.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .common import connected, identified, let, may_match, stored
 
-SHINGLE, BANDS, ROWS = 8, 6, 4
+SHINGLE, BANDS, ROWS = 8, 12, 3
 SIMILARITY = 0.8
 WORD = r"[^\s]"
 

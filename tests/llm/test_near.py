@@ -136,6 +136,14 @@ def test_lines_that_repeat_one_passage_from_different_starts(spark):
     assert dropped_of_pairs(spark, pairs) == len(pairs)
 
 
+def test_lines_at_the_threshold(spark):
+    """Each pair shares 160 of 200 shingles."""
+    rng = random.Random(4)
+    text = lambda size: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+    pairs = [(same + "a" + text(19), same + "b" + text(19)) for same in (text(167) for _ in range(400))]
+    assert dropped_of_pairs(spark, pairs) == len(pairs)
+
+
 def test_similar_lines_of_a_table(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
