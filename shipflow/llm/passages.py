@@ -19,8 +19,6 @@ from .anchors import anchor_runs, run_hashes, word_hashes, word_spans
 from .common import identified
 
 WINDOW, SEED = 20, 8
-#: Bytes kept of each window's hash; the 8 bytes of its anchor's hash must match as well.
-CHECK = 5
 
 
 def anchor_rows(text: str, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -30,8 +28,8 @@ def anchor_rows(text: str, window: int, seed: int) -> tuple[np.ndarray, np.ndarr
     windows = run_hashes(words, window)
     seeds = run_hashes(words, seed)
     at, first, last = anchor_runs(seeds, len(windows), window - seed + 1)
-    packed = windows.view(np.uint8).reshape(-1, 8)[:, :CHECK].tobytes()
-    return seeds[at].view(np.int64), first, [packed[a * CHECK:(b + 1) * CHECK] for a, b in zip(first.tolist(), last.tolist())]
+    packed = windows.tobytes()
+    return seeds[at].view(np.int64), first, [packed[a * 8:(b + 1) * 8] for a, b in zip(first.tolist(), last.tolist())]
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
@@ -64,11 +62,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> D
                 continue
             seeds, docs_, places = (batch.column(i).to_numpy() for i in range(3))
             checks = batch.column(3).to_pylist()
-            sizes = np.fromiter(map(len, checks), dtype=np.int64, count=len(checks)) // CHECK
+            sizes = np.fromiter(map(len, checks), dtype=np.int64, count=len(checks)) // 8
             owner = np.repeat(np.arange(len(seeds)), sizes)
-            codes = np.zeros((len(owner), 8), dtype=np.uint8)
-            codes[:, :CHECK] = np.frombuffer(b"".join(checks), dtype=np.uint8).reshape(-1, CHECK)
-            keys = codes.view(np.uint64)[:, 0] * np.uint64(0x9E3779B97F4A7C15) + seeds.view(np.uint64)[owner]
+            keys = np.frombuffer(b"".join(checks), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds.view(np.uint64)[owner]
             starts = (places >> 32)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             carried = len(open_keys) if seeds[0] == open_seed else 0
             if carried:

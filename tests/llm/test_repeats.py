@@ -48,6 +48,14 @@ def test_repeated_passages_of_odd_texts(spark):
     assert passages.remove_repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_with_partly_equal_hashes_stay(spark):
+    """The hashes of each pair of 20 words agree in their lower 5 bytes, and so do their anchors."""
+    shared = "the harbour master wrote down every ship that came in before noon and then closed the heavy book"
+    texts = [f"{shared} {end}" for end in ("a30 b666", "a366 b589", "a189 b1195", "a1303 b554", "a470 b1191", "a765 b1634")]
+    got = passages.remove_repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r["n_removed"], r["text"]) for r in got) == sorted((0, t) for t in texts)
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "sf0.01"])
 def test_repeated_passages(spark, data_root, name):
     got = jobs.repeated_passages(spark, os.path.join(data_root, name)).collect()
