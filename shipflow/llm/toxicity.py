@@ -78,10 +78,9 @@ class Grammar:
         for match in self.find.finditer(text):
             if match.start() < done:
                 continue  # in the clause before
-            before = 0
-            for mark in CLAUSE.finditer(text, max(done, match.start() - 300), match.start()):
+            before = done
+            for mark in CLAUSE.finditer(text, done, match.start()):
                 before = mark.end()
-            before = max(before, done, match.start() - 300)
             after = CLAUSE.search(text, match.end())
             done = after.start() if after else len(text)
             weight = self.clause(WORD.findall(text, before, done))

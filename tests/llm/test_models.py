@@ -38,3 +38,10 @@ def test_grammar_weighs_negation_report_and_aim():
     assert weight("you are a fool") > weight("what a fool") > weight("he said what a fool it is") * 0.9 > 0
     assert weight("it is not a fool") < weight("it is a fool") and weight("scoundrels") == pytest.approx(0.8)
     assert weight("good day, kill the lights") == 0 < weight("they will hurt you")
+
+
+def test_grammar_reads_long_clauses_from_their_start():
+    grammar, far = toxicity.Grammar({"fool": 0.9}), "and so on " * 60  # invented lexicon of a mild word
+    weight = lambda text: grammar.matches(text)[0]
+    assert weight(f"they {far} will hurt someone") == weight("they will hurt someone") > 0
+    assert weight(f"someone said {far} what a fool") == weight("someone said what a fool") < weight(f"someone said, {far} what a fool")
