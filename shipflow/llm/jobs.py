@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, suffixes, toxicity, warc
+from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, suffixes, token_links, toxicity, warc
 from . import near_documents as near
 from .labelled import held_out
 
@@ -85,3 +85,8 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without byte strings of 400 or more that occur anywhere else."""
     found = suffixes.remove_repeated_bytes(table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common its token pairs are in the corpus."""
+    return token_links.align_tokens(table(spark, base_dir, "documents"))
