@@ -9,11 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, suffixes, token_links, toxicity, warc
+from . import bpe, decontaminate, fuzzy_lines, host_lines, passages, quality, sharding, suffixes, token_links, toxicity, warc
 from . import near_documents as near
 from .labelled import held_out
 
 
+#: Shards of equal weight that the documents are spread over.
+SHARDS = 16
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -90,3 +94,11 @@ def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in every document, and how common its token pairs are in the corpus."""
     return token_links.align_tokens(table(spark, base_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard and slot of every document by its doc_id, and its shard once another one is added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + F.lit(1).cast("bigint")).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"))
+    return sharding.shard_records(docs, ["doc_id"], dict.fromkeys(range(SHARDS), 1), added={SHARDS: 1})
