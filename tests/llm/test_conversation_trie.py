@@ -44,6 +44,22 @@ def test_trie_of_odd_conversations(spark):
     assert prefix_trie(turns.limit(0)).count() == 0
 
 
+def test_deep_trie_over_many_tasks(spark):
+    # Turns made up for the test: two conversations of 300 turns that part late, among many short ones.
+    said = {i: [("u", f"t{j if j < 290 else i * j}") for j in range(300)] for i in (1, 2)}
+    said |= {i: [("u", f"t{(i % 7) * (i % d or 1)} a b") for d in range(1, 2 + i % 5)] for i in range(3, 400)}
+    rows = [(c, i, r, t) for c, turns in said.items() for i, (r, t) in enumerate(turns)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert Counter(map(tuple, prefix_trie(turns).collect())) == Counter(expected(said))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_trie_of_stored_conversations(spark, data_root):
     turns = spark.read.parquet(f"{data_root}/sf0.01/conversations.parquet")
     said = defaultdict(dict)
