@@ -13,6 +13,7 @@ common words.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -24,19 +25,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from .bpe import byte_characters
 from .common import stored
 
 SPACE_MARK = "▁"
+#: How byte-level vocabularies split text into words before merging.
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 BREAK = re.compile(r"(?<=\S)(?=[ \n].)", re.DOTALL)
 #: Text pieces that a task remembers, and the longest of them in characters.
 CACHE_PIECES, CACHE_LENGTH = 400_000, 64
 #: Characters of text that are split and learned together.
 RUN = 2_000_000
 #: A block of the index ends at so many documents or links.
-BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 16, 4_000_000
+BLOCK_DOCUMENTS, BLOCK_LINKS = 1 << 16, 2_000_000
 
 INDEX = ("doc bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
          "pair bigint, plane int, block bigint, n bigint, bits binary")
@@ -56,14 +59,14 @@ class Aligner:
     """Groups and links of the tokens of both vocabularies."""
 
     def __init__(self, description: str, model: bytes):
-        self.a = Tokenizer.from_str(description)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.b = SentencePieceProcessor(model_proto=model)
         plain = {c: i for i, c in enumerate(byte_characters())}
-        entries = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = {i: bytes(map(plain.__getitem__, entry)) for entry, i in entries.items()}
+        spec = json.loads(description)
+        special = {t["content"] for t in spec["added_tokens"]}
+        self.bytes_a = {i: bytes(map(plain.__getitem__, entry)) for entry, i in spec["model"]["vocab"].items()}
+        # ids follow the order of the merges, so they serve as ranks
+        self.a = Encoding("bytes", pat_str=BYTE_WORDS, special_tokens={}, mergeable_ranks={
+            self.bytes_a[i]: i for entry, i in spec["model"]["vocab"].items() if entry not in special})
+        self.b = SentencePieceProcessor(model_proto=model)
         pieces = self.b.id_to_piece(list(range(self.b.piece_size())))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE_MARK, " ").encode()
                         for i, p in enumerate(pieces)]
@@ -78,7 +81,7 @@ class Aligner:
 
         Sentence pieces add a leading space themselves, also before a line break.
         """
-        of_a = [x.ids for x in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        of_a = list(map(self.a.encode_ordinary, parts))
         of_b = [ids[p[0] != " ":] for p, ids in zip(parts, self.b.encode([p[p[0] == " ":] for p in parts], num_threads=1))]
         data = [p.encode("utf-8", "surrogatepass") for p in parts]
         spelled = lambda ids, table: b"".join(map(table.__getitem__, ids))
@@ -91,7 +94,9 @@ class Aligner:
             return {}
         (a, n_a), (b, n_b) = map(flattened, (of_a, of_b))
         ends_a, ends_b, ends = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b]), np.cumsum(list(map(len, data)))
-        cuts, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        both = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+        twice = both[1:] == both[:-1]
+        cuts, common = both[np.append(~twice, True)], both[1:][twice]
         links = (a[np.searchsorted(ends_a, cuts)] * len(self.bytes_b) + b[np.searchsorted(ends_b, cuts)]).tobytes()
         group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
         closes = lambda group: np.append(group[1:] != group[:-1], True)
@@ -107,15 +112,17 @@ class Aligner:
         different = set().union(*split)
         if len(self.known) + len(different) > CACHE_PIECES:
             self.known = {}
-        new = self.learn(list(different - self.known.keys()))
-        self.known.update((p, found) for p, found in new.items() if len(p) <= CACHE_LENGTH)
+        self.known |= self.learn(list(different - self.known.keys()))
         for parts in split:
-            a, b, groups, said, links = zip(*[self.known.get(p) or new[p] for p in parts]) if parts else [[-1]] * 5
+            a, b, groups, said, links = zip(*map(self.known.__getitem__, parts)) if parts else [[-1]] * 5
             if min(a) < 0:
                 yield [0, 0, 0], "", np.empty(0, dtype=np.int64)
             else:
                 digest = hashlib.sha256("".join(said)[:-1].encode()).hexdigest()
                 yield [sum(a), sum(b), sum(groups)], digest, np.frombuffer(b"".join(links), dtype=np.int64)
+        for part in different:
+            if len(part) > CACHE_LENGTH:
+                del self.known[part]
 
 
 def runs(rows: Iterator[tuple[int, str | None]]) -> Iterator[list[tuple[int, str | None]]]:
