@@ -7,7 +7,10 @@ pandas call. Routing, clamping, residual correction and ensembling are native Sp
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
 from dataclasses import replace
+from functools import wraps
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions import fits
 from ..functions.calendar import calendar_dummies, event_flags
+from ..session import cut_lineage
 from .baseline import clamp_forecast, forecast_recent_mean, future_days
 
 EPOCH = "1970-01-01"
@@ -27,6 +31,22 @@ CUSTOM_REGRESSORS = ([f"dow_{i}" for i in range(7)] + ["period_1", "period_2", "
                      + ["move_season", "new_term", "covid_lockdown", "no_event"])
 
 
+def also_total(forecaster: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a forecaster take ``keys=[]``: one series without keys, such as all shipments together."""
+    signature = inspect.signature(forecaster)
+
+    @wraps(forecaster)
+    def run(*args, **kw):
+        given = signature.bind(*args, **kw).arguments
+        if given["keys"]:
+            return forecaster(*args, **kw)
+        keyed = lambda x: x.withColumn("_total", F.lit(True)) if isinstance(x, DataFrame) else x
+        more = {k: keyed(v) for k, v in given.pop("kw", {}).items()}
+        given = {k: v if k == "holidays" else keyed(v) for k, v in given.items()} | more
+        return forecaster(**(given | {"keys": ["_total"]})).drop("_total")
+    return run
+
+
 def _key_fields(df: DataFrame, keys: list[str]) -> list[T.StructField]:
     return [df.schema[k] for k in keys]
 
@@ -134,10 +154,13 @@ def tuned_spec(changepoint_prior: float, seasonality_prior: float, monthly_order
     """The additive model as tuned by the grid search: yearly and monthly seasonality, no weekly."""
     return fits.AdditiveSpec(changepoint_prior=changepoint_prior, seasonality_prior=seasonality_prior,
                              seasonalities=[(365.25, 10), (30.5, monthly_order)])
+
+
 CUSTOM = fits.AdditiveSpec(changepoint_prior=0.5, seasonality_prior=10.0,
                            seasonalities=[(365.25, 10), (7.0, 10), (30.5, 10), (91.3125, 5)])
 
 
+@also_total
 def fit_additive(series: DataFrame, keys: list[str], periods: int = 30, holidays: DataFrame | None = None,
                  custom: bool = False, regressors: DataFrame | None = None, regressor_cols: list[str] | None = None,
                  spec: fits.AdditiveSpec | None = None, min_points: int = 2,
@@ -161,20 +184,23 @@ def fit_additive(series: DataFrame, keys: list[str], periods: int = 30, holidays
     return frame.groupBy(*keys).applyInPandas(fn, forecast_schema(series, keys))
 
 
+@also_total
 def forecast_additive(series: DataFrame, keys: list[str], periods: int = 30, holidays: DataFrame | None = None,
-                      clamp: bool = True, **kw) -> DataFrame:
+                      clamp: bool = False, **kw) -> DataFrame:
+    """History and future rows with 80% bounds; ``clamp`` also limits them as ``clamp_forecast`` does."""
     fc = fit_additive(series, keys, periods, holidays, **kw).where("fit_ok")
     if clamp:
         fc = clamp_forecast(fc, series, keys)
     return fc.drop("fit_ok")
 
 
+@also_total
 def forecast_safe(series: DataFrame, keys: list[str], periods: int = 30, holidays: DataFrame | None = None,
                   custom: bool = False, min_points: int = 10, **kw) -> DataFrame:
     """Fitted model for series with at least min_points rows, the recent-mean fallback otherwise."""
     counts = series.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     big = series.join(counts.where(F.col("_n") >= min_points).select(*keys), keys, "left_semi")
-    fitted = fit_additive(big, keys, periods, holidays, custom=custom, min_points=min_points, **kw)
+    fitted = cut_lineage(fit_additive(big, keys, periods, holidays, custom=custom, min_points=min_points, **kw))
     ok = fitted.where("fit_ok")
     ok = clamp_forecast(ok, series, keys).drop("fit_ok").withColumn(
         "method", F.lit("custom" if custom else "additive"))
@@ -217,6 +243,7 @@ def _sarima_group(keys, steps, d, D, s, seasonal, exog_cols, truncate, z):
     return run
 
 
+@also_total
 def forecast_arima(series: DataFrame, keys: list[str], steps: int = 10) -> DataFrame:
     """ARIMA(1,1,1) point forecasts per daily series (bounds at 95%)."""
     frame = design_frame(series, keys, steps)
@@ -224,6 +251,7 @@ def forecast_arima(series: DataFrame, keys: list[str], steps: int = 10) -> DataF
     return frame.groupBy(*keys).applyInPandas(fn, forecast_schema(series, keys)).where("fit_ok").drop("fit_ok")
 
 
+@also_total
 def forecast_sarimax(series: DataFrame, keys: list[str], periods: int = 30, season: int = 12,
                      regressors: DataFrame | None = None, exog_cols: list[str] | None = None) -> DataFrame:
     """Seasonal ARIMA (1,1,1)x(1,1,1)_season with summed regressors (recent weekday means in the future), truncated values."""
@@ -250,6 +278,7 @@ def _hw_group(keys, steps, period):
     return run
 
 
+@also_total
 def forecast_holt_winters(series: DataFrame, keys: list[str], periods: int = 30, seasonal_periods: int = 365) -> DataFrame:
     """Additive-trend, additive-season smoothing per series, rounded; bounds equal the forecast."""
     frame = design_frame(series, keys, periods)
@@ -274,6 +303,7 @@ def _harmonic_group(keys):
     return run
 
 
+@also_total
 def forecast_multiseasonal(series: DataFrame, keys: list[str], periods: int = 30) -> DataFrame:
     """Weekly and yearly seasons together with AR(1) errors and 95% bounds, rounded."""
     frame = design_frame(series, keys, periods)

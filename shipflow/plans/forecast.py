@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import baseline, evaluate, forecast, residual, sales, series, tuning
+from ..operators import baseline, evaluate, expected, forecast, residual, sales, series, tuning
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .shipments import shipments_table
@@ -31,6 +31,12 @@ def forecast_custom(spark: SparkSession, base_dir: str, periods: int = 30) -> Da
                                       regressor_cols=PRICE)
 
 
+def forecast_total(spark: SparkSession, base_dir: str, items=None, categories=None, periods: int = 365) -> DataFrame:
+    """Expected boxes of all (filtered) shipments for each coming day, and the last four weeks held out."""
+    ship = sales.filter_shipments(shipments_table(spark, base_dir), items, categories)
+    return expected.forecast_total(ship, read_table(spark, base_dir, "holiday_days"), periods)
+
+
 def forecast_safe(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
     """Every (category, item) series routed to the fitted model or the recent-mean fallback."""
     ship = shipments_table(spark, base_dir)
