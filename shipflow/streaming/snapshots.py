@@ -1,64 +1,50 @@
-"""Landed shipment exports as a stream: each completed pull replaces the shipments table and
-refreshes the overview and daily-total tables."""
+"""Landed sheet exports as streams: each completed pull replaces the tables made from the pull before.
+
+Shipment exports refresh the shipments, overview and daily-total tables, inventory exports the inventory table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import sales, sync
 from ..sources.versioned import add_version, read_version
+from .complete_pulls import sheet_schema, start_pull_stream
 
-SHIP_ROWS_SCHEMA = T.StructType(
-    [T.StructField("src_file", T.StringType()), T.StructField("pulled_at", T.TimestampNTZType()),
-     T.StructField("row_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in sync.SHIPMENT_COLUMNS])
+SHIP_ROWS_SCHEMA = sheet_schema(sync.SHIPMENT_COLUMNS)
+STOCK_ROWS_SCHEMA = sheet_schema(list(sync.INVENTORY_HEADERS.values()))
 
 
 def daily_totals_table(shipments: DataFrame) -> DataFrame:
     return sales.daily_totals(shipments, with_units=True).select("ship_date", "boxes", "units", "amount")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
-    """Stage the newest pull seen so far, then rebuild the shipments, overview and daily tables from it."""
-    staged_root = f"{root}/staged_pull"
-    staged = read_version(spark, staged_root)
-    newest = sync.newest_pull(batch)
-    if staged is not None:
-        both = staged.unionByName(newest)
-        pull = sync.newest_pull(both).dropDuplicates()  # a file may arrive again
-    else:
-        pull = newest
-    pull = add_version(pull, staged_root)
+def publish_shipments(pull: DataFrame, root: str) -> None:
     stored = add_version(sync.sync_pull(pull), f"{root}/shipments")
     add_version(sales.overview(stored), f"{root}/overview")
     add_version(daily_totals_table(stored), f"{root}/daily_totals")
-    status = pull.agg(F.max("pulled_at").alias("pull"), F.current_timestamp().cast("timestamp_ntz").alias("refreshed_at"))
-    add_version(status, f"{root}/refresh_status")
 
 
-def start_snapshot_stream(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_dir: str,
-                          available_now: bool = False, interval: str = "1 day",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    reader = spark.readStream.schema(SHIP_ROWS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing_dir)
+def publish_inventory(pull: DataFrame, root: str) -> None:
+    add_version(sync.inventory_sync(pull), f"{root}/inventory")
+
+
+def start_snapshot_stream(spark: SparkSession, landing_dir: str, manifest_dir: str, state_root: str, checkpoint_dir: str,
+                          **options) -> StreamingQuery:
+    """The shipments stream; ``options`` are those of ``start_pull_stream``."""
+    return start_pull_stream(spark, landing_dir, manifest_dir, state_root, checkpoint_dir, SHIP_ROWS_SCHEMA, publish_shipments, **options)
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                apply_batch(spark, batch, state_root)
-        finally:
-            batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-    return writer.start()
+def start_inventory_stream(spark: SparkSession, landing_dir: str, manifest_dir: str, state_root: str, checkpoint_dir: str,
+                           **options) -> StreamingQuery:
+    """The inventory stream; ``options`` are those of ``start_pull_stream``."""
+    return start_pull_stream(spark, landing_dir, manifest_dir, state_root, checkpoint_dir, STOCK_ROWS_SCHEMA, publish_inventory, **options)
 
 
 def daily_totals_state(spark: SparkSession, state_root: str) -> DataFrame | None:
     return read_version(spark, f"{state_root}/daily_totals")
+
+
+def inventory_state(spark: SparkSession, state_root: str) -> DataFrame | None:
+    return read_version(spark, f"{state_root}/inventory")

@@ -5,7 +5,7 @@ import os
 import shutil
 
 from shipflow.operators import intraday, sales, sync
-from shipflow.streaming import hourly, snapshots
+from shipflow.streaming import complete_pulls, hourly, snapshots
 
 from .helpers import hour_rows, ship_rows
 
@@ -54,19 +54,44 @@ def test_hourly_stream_with_a_new_checkpoint_keeps_the_stored_table(spark, run_d
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_snapshot_stream_applies_newest_pull(spark, run_dir):
-    landing, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "state", "ckpt"))
-    p1 = ship_rows(spark, [("2025-05-01", "A", "X", "1", "1", "10"), ("2025-05-02", "A", "X", "2", "2", "20")],
-                   pulled_at=dt.datetime(2025, 6, 28), src_file="a.csv")
-    p2 = ship_rows(spark, [("2025-05-01", "A", "X", "5", "5", "50")], pulled_at=dt.datetime(2025, 6, 29),
-                   src_file="b.csv")
-    p2.write.parquet(os.path.join(landing, "pull=2"))
-    snapshots.start_snapshot_stream(spark, landing, state, ckpt, available_now=True).awaitTermination()
-    p1.write.parquet(os.path.join(landing, "pull=1"))
-    snapshots.start_snapshot_stream(spark, landing, state, ckpt, available_now=True).awaitTermination()
-    got = snapshots.daily_totals_state(spark, state).collect()
-    want = sales.daily_totals(sync.shipment_sync(p1.unionByName(p2)), with_units=True).collect()
-    assert [(r.ship_date, r.boxes) for r in got] == [(r.ship_date, r.boxes) for r in want] == [(dt.date(2025, 5, 1), 5.0)]
+def _land(rows, run_dir, name):
+    rows.coalesce(1).write.parquet(os.path.join(run_dir, "landing", f"batch={name}"))
+
+
+def test_a_pull_is_published_once_all_its_files_are_there(spark, run_dir):
+    landing, manifest, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "manifest", "state", "ckpt"))
+    day = lambda d, f, rows: ship_rows(spark, rows, pulled_at=dt.datetime(2025, 6, d), src_file=f)
+    old = day(28, "a.csv", [("2025-05-01", "A", "X", "1", "1", "10"), ("2025-05-02", "A", "X", "2", "2", "20")])
+    new = [day(29, "b.csv", [("2025-05-01", "A", "X", "5", "5", "50")]), day(29, "c.csv", [("2025-05-03", "B", "X", "7", "7", "70")])]
+    complete_pulls.pull_manifest(old.union(new[0]).union(new[1])).write.parquet(manifest)
+
+    def run(checkpoint=ckpt):
+        snapshots.start_snapshot_stream(spark, landing, manifest, state, checkpoint, available_now=True, max_files_per_trigger=1).awaitTermination()
+        return {r.ship_date.day: r.boxes for r in snapshots.daily_totals_state(spark, state).collect()}
+
+    _land(old, run_dir, "1")
+    assert run() == {1: 1.0, 2: 2.0}
+    _land(new[0], run_dir, "2")
+    assert run() == {1: 1.0, 2: 2.0}
+    _land(new[0], run_dir, "3")  # the file again, which completes nothing
+    assert run() == {1: 1.0, 2: 2.0}
+    _land(new[1], run_dir, "4")
+    assert run() == {1: 5.0, 3: 7.0}
+    _land(old, run_dir, "5")  # an older pull does not come back
+    assert run() == run(ckpt + "-new") == {1: 5.0, 3: 7.0}
+    published = spark.read.parquet(f"{state}/shipments")
+    assert published.select("v").distinct().count() == 2
+
+
+def test_inventory_stream_ends_in_the_batch_table(spark, run_dir, odd_dir):
+    landing, manifest, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "manifest", "state", "ckpt"))
+    rows = spark.read.parquet(f"{odd_dir}/stock_rows.parquet")
+    complete_pulls.pull_manifest(rows).write.parquet(manifest)
+    rows.repartition(5).write.parquet(landing)  # every file holds a part of every pull
+    snapshots.start_inventory_stream(spark, landing, manifest, state, ckpt, available_now=True, max_files_per_trigger=2).awaitTermination()
+    got, want = snapshots.inventory_state(spark, state), sync.inventory_sync(rows)
+    assert got.columns == want.columns and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(f"{state}/inventory").select("v").distinct().count() == 1
 
 
 def test_upsert_stream_matches_one_pass_merge(spark, run_dir):
