@@ -142,3 +142,32 @@ def intraday_projection(hourly: DataFrame, days: int = 7) -> DataFrame:
     value = F.when(after, base + F.col("_msum")).otherwise(F.col("_ff"))
     return grid.select("site", F.col("_d").alias("day"), F.col("hour").cast("int"),
                        F.bround(value, 0).alias("value"), F.col("actual").isNotNull().alias("is_actual"))
+
+
+def intraday_backtest(hourly: DataFrame, days: int = 7) -> DataFrame:
+    """Error of the projected final count by site and hour: how far off a projection made at that hour was.
+
+    Every day but a site's latest is projected anew for each hour, as if later readings were unknown, from the mean
+    increments of the ``days`` calendar days before it. Days without a reading, or without one in those days, are left out.
+    Returns site, hour (0 to 22), n (days), bias, mae and mape.
+    """
+    cells = hourly_vector(hourly).select("site", "day", F.posexplode("values").alias("hour", "cum"))
+    by_day = Window.partitionBy("site", "day")
+    so_far = by_day.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = by_day.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_day.orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    by_hour = Window.partitionBy("site", "hour")
+    before = by_hour.orderBy("_day").rangeBetween(-days, -1)
+    past = (cells.withColumn("_inc", F.col("cum") - F.last("cum", ignorenulls=True).over(earlier))
+                 .withColumn("_day", F.unix_date("day"))
+                 .withColumns({"_m": F.greatest(F.coalesce(F.avg("_inc").over(before), F.lit(0.0)), F.lit(0.0)),
+                               "_known": F.count("cum").over(before), "_latest": F.max("day").over(by_hour)}))
+    rest = F.coalesce(F.sum("_m").over(later), F.lit(0.0))
+    shown = past.withColumn("_from_here", F.col("cum") + rest).withColumns({
+        "_projected": F.coalesce(F.last("_from_here", ignorenulls=True).over(so_far), F.sum("_m").over(by_day)),
+        "_final": F.max_by("cum", F.when(F.col("cum").isNotNull(), F.col("hour"))).over(by_day),
+        "_known": F.sum("_known").over(by_day)})
+    error = F.col("_projected") - F.col("_final")
+    return (shown.where("day < _latest AND _final IS NOT NULL AND _known > 0 AND hour < 23").groupBy("site", "hour")
+                 .agg(F.count("*").alias("n"), F.avg(error).alias("bias"), F.avg(F.abs(error)).alias("mae"),
+                      F.avg(F.abs(error) / F.greatest(F.abs("_final"), F.lit(2.0 ** -52))).alias("mape")))

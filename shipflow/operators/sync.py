@@ -8,7 +8,7 @@ shuffle instead of landing whole in one reducer, as a ``row_number`` window woul
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cells import (INVENTORY_DATE_FORMATS, SHIPMENT_DATE_FORMATS, blank_to_null, is_blank,
@@ -112,6 +112,33 @@ def stale_keys(raw: DataFrame) -> DataFrame:
     return prev.join(new, _null_safe_on(prev, new, SHIPMENT_KEY), "left_anti")
 
 
+def shipment_change_log(raw: DataFrame) -> DataFrame:
+    """Every key that a pull added, removed or changed against the pull before it, with the values before and after.
+
+    Each pull's table is reduced by key first. The history of a key then has a row for each pull that holds it, and a gap
+    in it is a removal and a later addition, so one window over all pulls finds the changes between every two of them.
+    """
+    times = raw.select("pulled_at").distinct().withColumn("_pull", F.row_number().over(Window.orderBy("pulled_at")))
+    pulls = times.select("pulled_at", "_pull", F.lead("pulled_at").over(Window.orderBy("_pull")).alias("_following"))
+    tables = last_in_source_order(parse_shipment_cells(raw), ["pulled_at", *SHIPMENT_KEY], SHIPMENT_VALUES, order=["src_file", "row_no"])
+    history = Window.partitionBy(*SHIPMENT_KEY).orderBy("_pull")
+    held = tables.join(F.broadcast(pulls), "pulled_at").withColumn("_values", F.struct(*SHIPMENT_VALUES))
+    held = held.withColumns({"_before": F.lag(F.struct("_pull", "_values")).over(history), "_next": F.lead("_pull").over(history)})
+    nothing = F.lit(None).cast(held.schema["_values"].dataType)
+    follows = F.coalesce(F.col("_before._pull") == F.col("_pull") - 1, F.lit(False))
+
+    def change(when: Column, at: str, kind: str, before: Column, after: Column) -> Column:
+        return F.when(when, F.struct(F.col(at).alias("pulled_at"), F.lit(kind).alias("change"), before.alias("before"), after.alias("after")))
+
+    changes = F.array_compact(F.array(
+        change(~follows & (F.col("_pull") > 1), "pulled_at", "added", nothing, F.col("_values")),
+        change(follows & ~F.col("_before._values").eqNullSafe(F.col("_values")), "pulled_at", "changed", F.col("_before._values"), F.col("_values")),
+        change(F.col("_following").isNotNull() & ~F.coalesce(F.col("_next") == F.col("_pull") + 1, F.lit(False)), "_following", "removed",
+               F.col("_values"), nothing)))
+    return held.select(*SHIPMENT_KEY, F.explode(changes).alias("_c")).select(
+        "_c.pulled_at", *SHIPMENT_KEY, "_c.change", "_c.before", "_c.after")
+
+
 def sheet_reconcile(raw: DataFrame) -> DataFrame:
     """Daily boxes of the newest export, row by row, against the table synced from the pull before it."""
     sheet_rows = parse_shipment_cells(newest_pull(raw).dropDuplicates(["src_file", "row_no"]))

@@ -33,3 +33,7 @@ def intraday_compare(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intraday_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return intraday.intraday_projection(hourly_table(spark, base_dir))
+
+
+def intraday_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intraday.intraday_backtest(hourly_table(spark, base_dir))

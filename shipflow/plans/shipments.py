@@ -27,6 +27,10 @@ def stale_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return sync.stale_keys(read_table(spark, base_dir, "ship_rows"))
 
 
+def shipment_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sync.shipment_change_log(read_table(spark, base_dir, "ship_rows"))
+
+
 def sheet_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return sync.sheet_reconcile(read_table(spark, base_dir, "ship_rows"))
 

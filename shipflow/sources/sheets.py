@@ -1,46 +1,82 @@
 """Landed sheet files: all-text CSV reads, header promotion, mixed encodings and typing by header.
 
-Only header rows and file lists ever reach the Spark driver; cell data stays in the executors.
+Only header rows reach the Spark driver; cell data stays in the executors.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.cells import SHIPMENT_DATE_FORMATS, blank_to_null, parse_date, parse_number
+from ..session import cut_lineage
 
 GENERIC_NAME = re.compile(r"^field\d+$")
 # Header words that type a column: dates, then numbers (quantity, amount, tier, sequence).
 DATE_WORDS = ["일자", "date"]
 NUMBER_WORDS = ["수량", "금액", "단", "순번"]
-BOM = "﻿"
+LEGACY = "cp949"
+
+
+@F.pandas_udf(StringType())
+def legacy_text(cells: pd.Series) -> pd.Series:
+    """CP949 text that was read with one character for each byte.
+
+    Spark reads no CP949 itself, but none of its characters contains the byte of a quote, comma or line break.
+    """
+    return cells.map(lambda c: c.encode("latin-1").decode(LEGACY, errors="replace"), na_action="ignore")
+
+
+def sheet_files(spark: SparkSession, path: str) -> DataFrame:
+    """src_file, ``utf8`` (whether all its bytes are UTF-8) and ``header``, the bytes of its first line in hex.
+
+    Files are scanned line by line in parallel, so their size has no limit.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("src_file"), F.is_valid_utf8("value").alias("utf8"), F.col("value").cast("binary").alias("line"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("id")).alias("at"))
+    first = F.when(F.col("at.block") == 0, F.col("line"))
+    return lines.groupBy("src_file").agg(F.bool_and("utf8").alias("utf8"), F.hex(F.min_by(first, "at")).alias("header"))
+
+
+def header_names(header: str, utf8: bool, headers: dict[str, str] | None) -> list[str]:
+    """Column names of a header line; ``headers`` maps sheet headers to names."""
+    text = bytes.fromhex(header).decode("utf-8-sig" if utf8 else LEGACY, errors="replace")
+    names = [h.strip() for h in next(csv.reader([text]), [])]
+    return [(headers or {}).get(h, h) for h in names]
 
 
 def read_sheet(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
-    """Headered UTF-8 CSV files with every column as text, header names trimmed and mapped to names.
+    """CSV files with a header line, in UTF-8 or CP949, with every cell as text.
 
-    Files whose headers differ are read separately and combined by name, since a multi-file CSV
-    scan matches columns by position. Source order is kept as (src_file, block start, row id).
+    Each file is decoded as its own bytes require. A quoted cell may hold line breaks and commas. Files with different
+    headers are combined by column name; only these different headers reach the Spark driver. ``row_id`` ascends with a
+    file's lines. A file is read by one task, which holds a row at a time.
     """
-    firsts = (spark.read.format("binaryFile").load(path)
-                   .select("path", F.substring_index(F.decode(F.col("content"), "UTF-8"), "\n", 1).alias("h"))
-                   .collect())
-    groups: dict[tuple, list[str]] = {}
-    for row in firsts:
-        header = tuple(h.strip().lstrip(BOM).strip('"') for h in row.h.rstrip("\r").split(","))
-        groups.setdefault(header, []).append(row.path)
+    files = cut_lineage(sheet_files(spark, path))
+    layouts = [(r.utf8, r.header, header_names(r.header, r.utf8, headers)) for r in files.select("utf8", "header").distinct().collect()]
+    names = list(dict.fromkeys(n for _, _, found in layouts for n in found))
     out = None
-    for header, paths in groups.items():
-        df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(paths)
-        names = [(headers or {}).get(h, h) for h in header]
-        df = df.toDF(*names).select(
-            F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("row_id"), *names)
-        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    for utf8 in sorted({u for u, _, _ in layouts}, reverse=True):
+        mine = [(header, found) for u, header, found in layouts if u == utf8]
+        cells = ", ".join(f"_c{i} string" for i in range(max(len(found) for _, found in mine)))
+        rows = (spark.read.schema(cells).option("header", True).option("multiLine", True).option("escape", '"')
+                     .option("encoding", "UTF-8" if utf8 else "ISO-8859-1").csv(path)
+                     .select("*", F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("row_id")))
+        rows = rows.join(files.where(F.col("utf8") == utf8).select("src_file", "header"), "src_file")
+
+        def cell(name: str) -> Column:
+            at = [F.when(F.col("header") == header, F.col(f"_c{found.index(name)}")) for header, found in mine if name in found]
+            found_cell = F.coalesce(*at, F.lit(None).cast("string"))
+            return (found_cell if utf8 else legacy_text(found_cell)).alias(name)
+
+        part = rows.select("src_file", "row_id", *map(cell, names))
+        out = part if out is None else out.union(part)
     return out
 
 
@@ -67,45 +103,6 @@ def promote_header(df: DataFrame, file_col: str = "src_file", order_col: str = "
     return out
 
 
-def decode_mixed(content: pd.Series) -> pd.Series:
-    """UTF-8 (a leading byte-order mark removed) when the bytes are valid UTF-8, else CP949."""
-    def one(b):
-        if b is None:
-            return None
-        b = bytes(b)
-        if b.startswith(b"\xef\xbb\xbf"):
-            return b[3:].decode("utf-8", errors="replace")
-        try:
-            return b.decode("utf-8")
-        except UnicodeDecodeError:
-            return b.decode("cp949", errors="replace")
-    return content.map(one)
-
-
-def read_mixed_encoding(spark: SparkSession, path: str, headers: dict[str, str] | None = None) -> DataFrame:
-    """CSV files in UTF-8 with a byte-order mark or CP949, each decoded by its own bytes.
-
-    Returns (src_file, row_no, <columns as text>), the header of each file mapping its columns.
-    """
-    decode = F.pandas_udf(decode_mixed, "string")
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("src_file"),
-                                                              decode("content").alias("text"))
-    lines = files.select("src_file", F.posexplode(F.split(F.regexp_replace("text", "\r\n", "\n"), "\n"))
-                         .alias("pos", "line")).where(F.col("line") != "")
-    lines = lines.withColumn("row_no", (F.col("pos") + 1).cast("bigint"))
-    header_rows = lines.where(F.col("row_no") == 1).groupBy("line").agg(F.collect_list("src_file").alias("_f")).collect()
-    body = lines.where(F.col("row_no") > 1)
-    out = None
-    for row in header_rows:
-        names = [(headers or {}).get(h.strip(), h.strip()) for h in row["line"].split(",")]
-        schema = ", ".join(f"`c{i}` string" for i in range(len(names)))
-        part = (body.where(F.col("src_file").isin(row["_f"]))
-                    .select("src_file", "row_no", F.from_csv("line", schema, {"escape": '"'}).alias("_r")))
-        part = part.select("src_file", "row_no", *[F.col(f"_r.c{i}").alias(n) for i, n in enumerate(names)])
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
-
-
 def cast_by_name(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Type every column from its header: date words give dates, quantity and money words numbers."""
     keep = keep or []

@@ -24,7 +24,7 @@ def test_mixed_encodings_decode_per_file(spark, run_dir):
         fh.write(("﻿" + text).encode("utf-8"))
     with open(os.path.join(run_dir, "c.csv"), "wb") as fh:
         fh.write(text.encode("cp949"))
-    got = sheets.read_mixed_encoding(spark, run_dir, SHIPMENT_HEADERS).collect()
+    got = sheets.read_sheet(spark, run_dir, SHIPMENT_HEADERS).collect()
     assert sorted((r.ship_date, r.item) for r in got) == [("2025-05-01", "에어캡 롤")] * 2
 
 
@@ -128,3 +128,16 @@ def test_read_sheet_combines_files_with_different_headers(spark, run_dir):
         fh.write("품목, 일자 ,분류\nB,2025-05-02,X\n")
     rows = sorted((r.item, r.ship_date, r.category) for r in sheets.read_sheet(spark, run_dir, SHIPMENT_HEADERS).collect())
     assert rows == [("A", "2025-05-01", None), ("B", "2025-05-02", "X")]
+
+
+def test_quoted_line_breaks_in_both_encodings(spark, run_dir):
+    text = '일자,품목,"수량(박스)"\r\n2025-05-01,"에어캡\r\n""롤"", 50cm","1,200"\r\n\r\n2025-05-02,테이프\r\n2025-05-03,\r\n'
+    for name, data in (("u", ("\ufeff" + text).encode("utf-8")), ("plain", text.encode("utf-8")), ("c", text.encode("cp949")),
+                       ("other", "분류,품목\nX,끈\n".encode("cp949")), ("empty", b"")):
+        with open(os.path.join(run_dir, f"{name}.csv"), "wb") as fh:
+            fh.write(data)
+    got = {}
+    for r in sorted(sheets.read_sheet(spark, run_dir, SHIPMENT_HEADERS).collect(), key=lambda r: r.row_id):
+        got.setdefault(os.path.basename(r.src_file), []).append((r.ship_date, (r.item or "").replace("\r\n", "\n") or None, r.boxes, r.category))
+    whole = [("2025-05-01", '에어캡\n"롤", 50cm', "1,200", None), ("2025-05-02", "테이프", None, None), ("2025-05-03", None, None, None)]
+    assert got == {"u.csv": whole, "plain.csv": whole, "c.csv": whole, "other.csv": [(None, "끈", None, "X")]}

@@ -251,3 +251,20 @@ def test_filters_matching_nothing_give_empty_results(spark, small_dir):
     assert sales.top_items(sync.shipment_sync(ship_rows(spark, DIRTY)), categories=["none"]).count() == 0
     empty = sync.shipment_sync(ship_rows(spark, DIRTY)).limit(0)
     assert sales.sales_summary(empty).count() == 0 and sales.trend_view(empty).count() == 0
+
+
+def test_change_log_replays_to_the_last_pull(spark):
+    pull = lambda day, rows: ship_rows(spark, rows, pulled_at=dt.datetime(2025, 6, day), src_file=f"{day}.csv")
+    raw = (pull(1, [("2025-05-01", "A", "X", "1"), ("2025-05-01", None, None, "2"), ("2025-05-02", "B", "X", "3")])
+           .union(pull(2, [("2025-05-01", "A", "X", "1"), ("2025-05-01", None, None, None), ("2025-05-03", "C", "X", "4")]))
+           .union(pull(4, [("2025-05-02", "B", "X", "3"), ("2025-05-01", "A", "X", "9"), ("2025-05-01", "A", "X", "1")])))
+    log = sync.shipment_change_log(raw).collect()
+    assert sorted((r.pulled_at.day, r.change, r.item or "") for r in log) == [
+        (2, "added", "C"), (2, "changed", ""), (2, "removed", "B"), (4, "added", "B"), (4, "removed", ""), (4, "removed", "C")]
+    table = {tuple(r[:3]): tuple(r[3:]) for r in sync.sync_pull(raw.where("src_file = '1.csv'")).collect()}
+    for r in sorted(log, key=lambda r: r.pulled_at):
+        key = (r.ship_date, r.item, r.category)
+        assert table.pop(key, None) == (tuple(r.before) if r.before else None)
+        if r.after:
+            table[key] = tuple(r.after)
+    assert table == {tuple(r[:3]): tuple(r[3:]) for r in sync.shipment_sync(raw).collect()}
