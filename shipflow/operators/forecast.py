@@ -24,6 +24,8 @@ from ..session import cut_lineage
 from .baseline import clamp_forecast, forecast_recent_mean, future_days
 
 EPOCH = "1970-01-01"
+#: What a series that a model cannot fit raises; anything else is an error of the program.
+UNFITTED = (fits.FitError, np.linalg.LinAlgError)
 #: Days whose regressor values stand for the future.
 RECENT_DAYS = 28
 CUSTOM_REGRESSORS = ([f"dow_{i}" for i in range(7)] + ["period_1", "period_2", "period_3"]
@@ -137,7 +139,7 @@ def _additive_group(keys: list[str], spec: fits.AdditiveSpec, regressor_cols: li
                 use = replace(use, changepoint_dates=cps)
             reg = pdf[regressor_cols].to_numpy(dtype=float) if regressor_cols else None
             yhat, lo, hi = fits.additive_fit(days, y, use, _holiday_matrix(pdf), reg)
-        except Exception:
+        except UNFITTED:
             return _empty_result(pdf, keys)
         out = pdf[keys + ["ds"]].copy()
         out["yhat"], out["yhat_lower"], out["yhat_upper"] = yhat, lo, hi
@@ -230,7 +232,7 @@ def _sarima_group(keys, steps, d, D, s, seasonal, exog_cols, truncate, z):
             if beta is not None:
                 shift = fut[exog_cols].to_numpy(dtype=float) @ beta
                 yhat, lo, hi = yhat + shift, lo + shift, hi + shift
-        except Exception:
+        except UNFITTED:
             return _empty_result(pdf, keys)
         out = fut[keys + ["ds"]].copy()
         vals = [yhat, lo, hi]
@@ -268,7 +270,7 @@ def _hw_group(keys, steps, period):
         fut = pdf[pdf["y"].isna()]
         try:
             yhat = np.round(fits.holt_winters_forecast(hist["y"].to_numpy(dtype=float), len(fut), period))
-        except Exception:
+        except UNFITTED:
             return _empty_result(pdf, keys)
         out = fut[keys + ["ds"]].copy()
         out["yhat"] = out["yhat_lower"] = out["yhat_upper"] = yhat
@@ -292,7 +294,7 @@ def _harmonic_group(keys):
         y = pdf["y"].to_numpy(dtype=float)
         try:
             p, lo, hi = fits.harmonic_forecast(pdf["_day"].to_numpy(dtype=float), y)
-        except Exception:
+        except UNFITTED:
             return _empty_result(pdf, keys)
         fut = ~np.isfinite(y)
         out = pdf.loc[fut, keys + ["ds"]].copy()
@@ -317,20 +319,19 @@ DEFAULT_WEIGHTS = {"additive": 0.3, "sarimax": 0.2, "holt_winters": 0.2, "multis
 def ensemble(members: dict[str, DataFrame], keys: list[str], weights: dict[str, float] | None = None) -> DataFrame:
     """Rounded weighted sum of member forecasts aligned on (keys, ds); weights are not normalised.
 
-    Only dates every member covers are kept; a member without bounds contributes its yhat.
+    Only dates that every member of a series covers are kept. Where a member has no forecast for a series, the others
+    take over its weight. A member without bounds contributes its yhat.
     """
-    weights = weights or DEFAULT_WEIGHTS
+    weights = {m: float(w) for m, w in (weights or DEFAULT_WEIGHTS).items() if m in members}
+    values = ("yhat", "yhat_lower", "yhat_upper")
     parts = None
     for name, df in members.items():
-        y = F.col("yhat")
-        part = df.select(*keys, "ds", F.lit(name).alias("member"), y.alias("yhat"),
-                         F.coalesce(F.col("yhat_lower") if "yhat_lower" in df.columns else y, y).alias("yhat_lower"),
-                         F.coalesce(F.col("yhat_upper") if "yhat_upper" in df.columns else y, y).alias("yhat_upper"))
+        bounds = [F.coalesce(F.col(c), F.col("yhat")).alias(c) if c in df.columns else F.col("yhat").alias(c) for c in values]
+        part = df.select(*keys, "ds", F.lit(weights.get(name, 0.0)).alias("_weight"), F.lit(name).alias("_member"), *bounds)
         parts = part if parts is None else parts.unionByName(part)
-    spark = parts.sparkSession
-    w = spark.createDataFrame([(k, float(v)) for k, v in weights.items() if k in members], "member string, weight double")
-    joined = parts.join(F.broadcast(w), "member")
-    agg = joined.groupBy(*keys, "ds").agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.bround(F.sum(F.col(c) * F.col("weight")), 0).alias(c) for c in ("yhat", "yhat_lower", "yhat_upper")])
-    return agg.where(F.col("_n") == len(members)).drop("_n")
+    of_series = parts.groupBy(*keys).agg(F.count_distinct("_member").alias("_members"))
+    days = parts.groupBy(*keys, "ds").agg(F.count(F.lit(1)).alias("_n"), F.sum("_weight").alias("_present"),
+                                          *[F.sum(F.col(c) * F.col("_weight")).alias(c) for c in values])
+    share = F.try_divide(F.lit(sum(weights.values())), F.col("_present"))
+    return (days.join(of_series, keys).where("_n = _members")
+                .select(*keys, "ds", *[F.bround(F.col(c) * share, 0).alias(c) for c in values]))

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import baseline, evaluate, expected, forecast, residual, sales, series, tuning
-from ..session import cut_lineage
+from ..session import checkpoint_root, cut_lineage
 from ..sources.tables import read_table
+from ..sources.versioned import add_version
 from .shipments import shipments_table
 
 CATEGORY = ["category"]
 REGRESSORS = ["units_sum", "amount_sum"]
 PRICE = ["price_per_box"]
+RANKED = ["category", "model", "n", "mae", "mape", "rank"]
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -100,8 +102,8 @@ def correct_forecast(spark: SparkSession, base_dir: str, periods: int = 30) -> D
     return residual.correct_forecast(model, base, s, CATEGORY, hol)
 
 
-def _members(spark: SparkSession, base_dir: str, periods: int, fitted: DataFrame | None = None) -> dict[str, DataFrame]:
-    ship, s, hol = _inputs(spark, base_dir)
+def _members(ship: DataFrame, s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Forecasts that the ensemble combines, each fitted to the series ``s`` of the shipments ``ship``."""
     fitted, model = _residual_model(s, hol, periods, fitted)
     add = baseline.clamp_forecast(fitted, s, CATEGORY).where("is_future")
     corrected = residual.correct_forecast(model, add, s, CATEGORY, hol)
@@ -114,8 +116,52 @@ def _members(spark: SparkSession, base_dir: str, periods: int, fitted: DataFrame
     }
 
 
+#: Every forecaster, as a function of shipments, their daily series, holidays and the number of days.
+FORECASTERS = {
+    "additive": lambda ship, s, hol, n: forecast.forecast_additive(s, CATEGORY, n, hol),
+    "custom": lambda ship, s, hol, n: forecast.forecast_additive(s, CATEGORY, n, hol, custom=True, regressors=series.price_per_box(ship),
+                                                                 regressor_cols=PRICE),
+    "arima": lambda ship, s, hol, n: forecast.forecast_arima(s, CATEGORY, n),
+    "sarimax": lambda ship, s, hol, n: forecast.forecast_sarimax(s, CATEGORY, n, 12, series.regressor_sums(ship), REGRESSORS),
+    "holt_winters": lambda ship, s, hol, n: forecast.forecast_holt_winters(s, CATEGORY, n, 365),
+    "multiseasonal": lambda ship, s, hol, n: forecast.forecast_multiseasonal(s, CATEGORY, n),
+    "recent_mean": lambda ship, s, hol, n: baseline.forecast_recent_mean(s, CATEGORY, n),
+    "ensemble": lambda ship, s, hol, n: forecast.ensemble(_members(ship, s, hol, n), CATEGORY),
+}
+
+
+def forecast_leaderboard(spark: SparkSession, base_dir: str, held_out: int = 28, periods: int = 30, table_root: str | None = None) -> DataFrame:
+    """Errors and ranks of every forecaster over the last four weeks, which none of them has seen.
+
+    Each category's best forecaster is then fitted to all days, and its next ``periods`` days become a new version of the
+    table under ``table_root`` (by default in the session's shared folder).
+    """
+    ship, s, hol = _inputs(spark, base_dir)
+    s = cut_lineage(s)
+    end = s.agg(F.max("ds")).first()[0]
+    if end is None:
+        return evaluate.rank_forecasts(s, {m: s.withColumn("yhat", F.col("y")) for m in FORECASTERS}, CATEGORY).select(*RANKED)
+    cut = F.date_sub(F.lit(end), held_out)
+    actual = s.where(F.col("ds") > cut)
+    known = s.where(F.col("ds") <= cut).join(actual.select(*CATEGORY).distinct(), CATEGORY, "left_semi")
+    first_end = known.groupBy(*CATEGORY).agg(F.max("ds").alias("ds")).agg(F.min("ds")).first()[0] or end
+    actual = actual.join(known.select(*CATEGORY).distinct(), CATEGORY, "left_semi")
+    seen = ship.where(F.col("ship_date") <= cut)
+    ranked = cut_lineage(evaluate.rank_forecasts(
+        actual, {m: fit(seen, known, hol, (end - first_end).days) for m, fit in FORECASTERS.items()}, CATEGORY).select(*RANKED))
+    best = ranked.where("rank = 1").select(*CATEGORY, "model")
+    last, ahead = s.groupBy(*CATEGORY).agg(F.max("ds").alias("_last")), None
+    for (model,) in best.select("model").distinct().collect():
+        found = FORECASTERS[model](ship, s, hol, periods).join(best.where(F.col("model") == model), CATEGORY).join(last, CATEGORY)
+        won = found.where(F.col("ds") > F.col("_last")).select(*CATEGORY, "model", "ds", "yhat", "yhat_lower", "yhat_upper")
+        ahead = won if ahead is None else ahead.unionByName(won)
+    if ahead is not None:
+        add_version(ahead, table_root or f"{checkpoint_root(spark)}/best_forecasts")
+    return ranked
+
+
 def ensemble(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
-    return forecast.ensemble(_members(spark, base_dir, periods), CATEGORY)
+    return forecast.ensemble(_members(*_inputs(spark, base_dir), periods), CATEGORY)
 
 
 def backtest(spark: SparkSession, base_dir: str, items=None, categories=None, from_date=None,
@@ -160,10 +206,10 @@ def nightly_forecast_batch(spark: SparkSession, base_dir: str, periods: int = 30
 
     The additive member uses each category's best grid-search parameters.
     """
-    _, s, hol = _inputs(spark, base_dir)
+    ship, s, hol = _inputs(spark, base_dir)
     best = cut_lineage(tuning.grid_search(s, CATEGORY))
     fitted = _fitted(s, hol, periods, best)
-    members = _members(spark, base_dir, periods, fitted)
+    members = _members(ship, s, hol, periods, fitted)
     combined = forecast.ensemble(members, CATEGORY)
     history = fitted.where(~F.col("is_future"))
     drift = evaluate.detect_drift(s, history, CATEGORY).select(*CATEGORY, F.col("mape").alias("drift_mape"), "drift")
