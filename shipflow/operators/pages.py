@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.html import find_elements
 from ..functions.text import parse_price_text
+from ..session import cut_lineage
 
 DEFAULT_SELECTORS = {"name": "h1.prod-title", "price": "span.total-price", "price_alt": "span.sale-price",
                      "image": "img.prod-image"}
@@ -77,3 +78,22 @@ def extract_reviews(pages: DataFrame, selectors: dict[str, str] | None = None) -
                         rows.append((page_id, kind, pos, el["text"].strip()))
             yield pd.DataFrame(rows, columns=["page_id", "kind", "position", "text"])
     return pages.select("page_id", "html").mapInPandas(run, "page_id bigint, kind string, position int, text string")
+
+
+def product_report(pages: DataFrame, selectors: dict[str, str] | None = None, review_selectors: dict[str, str] | None = None) -> DataFrame:
+    """One record per url with the fields, reviews and questions of its newest readable page.
+
+    Without a readable page the newest one stands, with its error; of pages fetched at the same time the largest page_id
+    counts. Reviews are looked for only in the chosen pages.
+    """
+    fields = ["page_id", "fetched_at", "product_name", "price", "price_text", "image_url", "error"]
+    found = product_page_extract(pages, selectors).join(pages.select("page_id", "fetched_at"), "page_id")
+    newest = F.struct(F.col("error").isNull(), F.col("fetched_at"), F.col("page_id"))
+    chosen = cut_lineage(found.groupBy("url").agg(F.max_by(F.struct(*fields), newest).alias("_p")).select("url", "_p.*"))
+    texts = extract_reviews(pages.join(chosen.select("page_id"), "page_id", "left_semi"), review_selectors)
+    of_kind = lambda kind: F.transform(F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("position", "text")))),
+                                       lambda x: F.struct(x["text"].alias("text"))).alias(kind)
+    lists = texts.groupBy("page_id").agg(of_kind("review"), of_kind("qna"))
+    filled = lambda c, name: F.coalesce(c, F.array().cast("array<struct<text:string>>")).alias(name)
+    return chosen.join(lists, "page_id", "left").select(
+        "url", "page_id", "fetched_at", "product_name", "price", "price_text", "image_url", filled("review", "reviews"), filled("qna", "qna"), "error")

@@ -66,6 +66,18 @@ def store_insights(notes: DataFrame, new: DataFrame, created_at=None) -> DataFra
     return notes.unionByName(fresh.select("note_date", "summary", ts.alias("created_at")))
 
 
+def insight_table(shipments: DataFrame, notes: DataFrame, added: DataFrame | None = None, summariser: Summariser | None = None) -> DataFrame:
+    """One summary per date: the latest note, or else an insight for a shipment day without one (``is_new``).
+
+    ``added`` (note_date, summary) holds insights of earlier runs; their days are not summarised again.
+    """
+    noted = notes.where("note_date IS NOT NULL").groupBy("note_date").agg(F.max_by(F.struct("summary"), "created_at").alias("_s"))
+    table = noted.select("note_date", "_s.summary", F.lit(False).alias("is_new"))
+    if added is not None:
+        table = table.union(added.join(noted, "note_date", "left_anti").select("note_date", "summary", F.lit(True)))
+    return table.union(insight_backfill(shipments, table, summariser).select("note_date", "summary", F.lit(True)))
+
+
 def _sales_array(summary: DataFrame, level: str, limit: int | None = None) -> DataFrame:
     rows = summary.where(F.col("level") == level)
     if limit is not None:

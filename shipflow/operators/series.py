@@ -96,8 +96,14 @@ def forecast_features(shipments: DataFrame, holidays: DataFrame) -> DataFrame:
     return table.select(*cols)
 
 
-def seasonal_decompose(series: DataFrame, keys: list[str], period: int = 7) -> DataFrame:
-    """Classical additive decomposition by row position: centred moving average, position means."""
+def seasonal_decompose(series: DataFrame, keys: list[str], period: int = 7, multiplicative: bool = False) -> DataFrame:
+    """Classical decomposition by row position: centred moving average, position means.
+
+    The parts add up to ``y``. If ``multiplicative``, they multiply to it, the seasonal factors average 1, and days with
+    nothing or less are left out.
+    """
+    if multiplicative:
+        series = series.where("y > 0")
     p = int(period)
     k = p // 2
     w = Window.partitionBy(*keys).orderBy("ds")
@@ -113,8 +119,10 @@ def seasonal_decompose(series: DataFrame, keys: list[str], period: int = 7) -> D
     inside = (F.col("_i") >= k) & (F.col("_i") <= F.col("_n") - 1 - k)
     rows = rows.withColumn("trend", F.when(inside, trend)).withColumn("_pos", F.col("_i") % p)
     pos_means = (rows.where(F.col("trend").isNotNull()).groupBy(*keys, "_pos")
-                     .agg(F.avg(F.col("y") - F.col("trend")).alias("_pm")))
-    centred = pos_means.withColumn("seasonal", F.col("_pm") - F.avg("_pm").over(Window.partitionBy(*keys)))
+                     .agg(F.avg(F.col("y") / F.col("trend") if multiplicative else F.col("y") - F.col("trend")).alias("_pm")))
+    level = F.avg("_pm").over(Window.partitionBy(*keys))
+    centred = pos_means.withColumn("seasonal", F.col("_pm") / level if multiplicative else F.col("_pm") - level)
     out = rows.join(centred.select(*keys, "_pos", "seasonal"), [*keys, "_pos"], "left")
-    out = out.withColumn("resid", F.col("y") - F.col("trend") - F.col("seasonal"))
+    rest = F.col("y") / (F.col("trend") * F.col("seasonal")) if multiplicative else F.col("y") - F.col("trend") - F.col("seasonal")
+    out = out.withColumn("resid", rest)
     return out.select(*keys, "ds", "y", "trend", "seasonal", "resid")

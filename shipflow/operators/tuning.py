@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import fits
 from .evaluate import EPS, cutoffs
-from .forecast import EPOCH, fit_additive, tuned_spec
+from .forecast import EPOCH, UNFITTED, fit_additive, tuned_spec
 
 # Candidate values of the tuning grid: changepoint prior, seasonality prior, monthly Fourier order.
 CHANGEPOINT_PRIORS = [0.1, 0.5, 1.0, 2.0]
@@ -44,7 +44,7 @@ def _score_group(keys: list[str], grid):
                 yhat, _, _ = fits.additive_fit(days, y_fit, spec)
                 err = np.abs(y[test] - yhat[test]) / np.maximum(np.abs(y[test]), EPS)
                 mape = float(np.mean(err)) if err.size else np.nan
-            except Exception:
+            except UNFITTED:
                 mape = np.nan
             rows.append((cand, cp, sp, mo, mape))
         out = pd.DataFrame(rows, columns=["candidate", "changepoint_prior", "seasonality_prior", "monthly_order", "mape"])

@@ -14,3 +14,7 @@ def product_page_extract(spark: SparkSession, base_dir: str, selectors=None) ->
 
 def extract_reviews(spark: SparkSession, base_dir: str, selectors=None) -> DataFrame:
     return pages.extract_reviews(read_table(spark, base_dir, "product_pages"), selectors)
+
+
+def product_report(spark: SparkSession, base_dir: str, selectors=None, review_selectors=None) -> DataFrame:
+    return pages.product_report(read_table(spark, base_dir, "product_pages"), selectors, review_selectors)

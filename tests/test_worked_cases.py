@@ -268,3 +268,39 @@ def test_change_log_replays_to_the_last_pull(spark):
         if r.after:
             table[key] = tuple(r.after)
     assert table == {tuple(r[:3]): tuple(r[3:]) for r in sync.shipment_sync(raw).collect()}
+
+
+def test_multiplicative_parts(spark):
+    s = spark.createDataFrame([("a", D(2025, 1, i + 1), float(y)) for i, y in enumerate([1, 3, 2, 0, 4, 3, 5, 4, 6])], "category string, ds date, y double")
+    rows = series.seasonal_decompose(s, ["category"], 2, multiplicative=True).orderBy("ds").collect()
+    assert [round(r.seasonal, 5) for r in rows] == [0.77558, 1.22442] * 4 and round(rows[1].resid, 5) == 1.08895 and rows[0].resid is None
+
+
+def test_insights_are_stored_once(spark, odd_dir, run_dir):
+    from shipflow.plans import reports
+    from shipflow.sources.versioned import versions
+
+    asked = spark.sparkContext.accumulator(0)
+
+    def summarise(pdf):
+        asked.add(len(pdf))
+        return pdf.assign(summary="sold " + pdf["note_date"].astype(str))
+
+    first = reports.insight_store(spark, odd_dir, f"{run_dir}/insights", summarise).collect()
+    count = asked.value
+    again = reports.insight_store(spark, odd_dir, f"{run_dir}/insights", summarise).collect()
+    assert sorted(first) == sorted(again) and asked.value == count > 0 and len(versions(spark, f"{run_dir}/insights")) == 1
+
+
+def test_product_report_takes_the_newest_readable_page(spark):
+    from shipflow.operators import pages
+
+    # Made-up pages: a readable one, a newer blocked one, a tie, a url that was never readable.
+    page = lambda name, *reviews: f'<h1 class="prod-title">{name}</h1>' + "".join(f'<div class="review-content"> {r} </div>' for r in reviews)
+    day = lambda d: dt.datetime(2025, 6, d)
+    rows = [(1, "u", day(1), page("old", "no")), (2, "u", day(2), page("new", "b", "", "a")), (3, "u", day(3), "<p>blocked</p>"),
+            (4, "v", day(1), page("x")), (5, "v", day(1), page("y")), (6, "w", day(1), None), (7, "w", day(2), "")]
+    df = spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp_ntz, html string")
+    got = {r.url: r for r in pages.product_report(df).collect()}
+    assert {u: (r.page_id, r.product_name, r.error) for u, r in got.items()} == {"u": (2, "new", None), "v": (5, "y", None), "w": (7, None, "not_found")}
+    assert [x.text for x in got["u"].reviews] == ["b", "", "a"] and got["u"].qna == got["w"].reviews == []
