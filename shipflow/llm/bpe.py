@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .common import send_package
+
 #: Words whose tokens a worker remembers, and pairs of tokens whose compatibility it remembers.
 CACHE_WORDS, CACHE_PAIRS = 200_000, 2_000_000
 END = "</w>"
@@ -222,6 +224,7 @@ def encode(docs: DataFrame, path: str | None = None, column: str = "text", to: s
     Null and empty texts have no tokens. A column named like ``to`` is replaced; repeated rows are
     encoded each. The tokenizer file is read once, on the machine that starts the job.
     """
+    send_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_text(path))
 
     @F.pandas_udf("array<int>")

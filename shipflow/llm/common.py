@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 
+#: Applications whose workers have this package.
+SENT: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder in ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
@@ -22,6 +27,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the workers, for functions that refer to its classes or caches by name.
+
+    It goes out once per Spark application, so executors need no install of it.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in SENT:
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        archive = os.path.join(tempfile.mkdtemp(prefix="shipflow-"), "package")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+        SENT.add(application)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .anchors import PRIME, mix, run_hashes, word_hashes, word_spans
-from .common import connected, stored
+from .common import connected, send_package, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -183,6 +183,7 @@ def near_documents(docs: DataFrame, similarity: float = SIMILARITY, tolerance: f
     def run_keys(s: np.ndarray) -> np.ndarray:
         return mix((mix(s.reshape(BANDS, ROWS).astype(np.uint64)) * SEEDS[:ROWS]).sum(axis=1)).view(np.int64)
 
+    send_package(docs.sparkSession)
     texts = docs.select("doc_id", "text", node.alias("node"))
     copies = stored(texts.groupBy("node").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first")), "near-copies")
     found = stored(texts.select("node", "text").mapInArrow(sketch, "node bigint, signature binary, bands array<bigint>"), "near-sketches")

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import pieces
+from .common import pieces, send_package
 from .labelled import labelled_sample
 
 PASSAGE_WORDS = 50
@@ -148,6 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, fold: Column, per_class: int
 
 def score_quality(docs: DataFrame, model: AttentionModel, to: str = "score") -> DataFrame:
     """Add ``to`` double: how likely label 1 is, from the whole text; null and empty texts score alike."""
+    send_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

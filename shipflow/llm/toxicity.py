@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .common import send_package
 from .labelled import labelled_sample
 
 #: Documents with label 0 and with label 1 that insults and weights are learned from, at most.
@@ -155,6 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, per_class: in
 
 def score_toxicity(docs: DataFrame, grammar: Grammar, to: str = "score") -> DataFrame:
     """Add ``to`` double: how likely the whole text is toxic; null and empty texts match nothing."""
+    send_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(grammar)
 
     @F.pandas_udf("double")
