@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import baseline, evaluate, expected, forecast, residual, sales, series, tuning
@@ -82,31 +82,30 @@ def _fitted(s: DataFrame, hol: DataFrame, periods: int, params: DataFrame | None
     return cut_lineage(forecast.fit_additive(s, CATEGORY, periods, hol, params=params).where("fit_ok"))
 
 
-def _residual_model(s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None):
-    fitted = _fitted(s, hol, periods) if fitted is None else fitted
-    training = residual.residual_training_table(s, fitted, CATEGORY, hol)
-    return fitted, residual.train_residual_model(training)
+def _residual_model(s: DataFrame, hol: DataFrame, custom: bool = False, prices: DataFrame | None = None):
+    """The model of what the additive (or custom) forecast misses on days it has not seen."""
+    def forecaster(known: DataFrame, keys: list[str], days: int) -> DataFrame:
+        of_known = prices.join(known.select(*keys, "ds"), [*CATEGORY, "ds"]) if prices is not None else None
+        return forecast.fit_additive(known, keys, days, hol, custom=custom, regressors=of_known,
+                                     regressor_cols=PRICE if prices is not None else None).where("fit_ok")
+    return residual.train_residual_model(residual.residual_training_table(s, CATEGORY, hol, forecaster))
 
 
 def train_residual_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature importances of the residual model trained over every category."""
     _, s, hol = _inputs(spark, base_dir)
-    _, model = _residual_model(s, hol, 0)
-    return residual.feature_importances(model, spark)
+    return residual.feature_importances(_residual_model(s, hol), spark)
 
 
 def correct_forecast(spark: SparkSession, base_dir: str, periods: int = 30) -> DataFrame:
     _, s, hol = _inputs(spark, base_dir)
-    fitted, model = _residual_model(s, hol, periods)
-    base = baseline.clamp_forecast(fitted, s, CATEGORY)
-    return residual.correct_forecast(model, base, s, CATEGORY, hol)
+    return residual.correct_forecast(_residual_model(s, hol), _fitted(s, hol, periods), s, CATEGORY, hol)
 
 
 def _members(ship: DataFrame, s: DataFrame, hol: DataFrame, periods: int, fitted: DataFrame | None = None) -> dict[str, DataFrame]:
     """Forecasts that the ensemble combines, each fitted to the series ``s`` of the shipments ``ship``."""
-    fitted, model = _residual_model(s, hol, periods, fitted)
-    add = baseline.clamp_forecast(fitted, s, CATEGORY).where("is_future")
-    corrected = residual.correct_forecast(model, add, s, CATEGORY, hol)
+    add = (_fitted(s, hol, periods) if fitted is None else fitted).where("is_future")
+    corrected = residual.correct_forecast(_residual_model(s, hol), add, s, CATEGORY, hol)
     return {
         "additive": add,
         "sarimax": forecast.forecast_sarimax(s, CATEGORY, periods, 12, series.regressor_sums(ship), REGRESSORS),
@@ -176,10 +175,14 @@ def grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detect_drift(spark: SparkSession, base_dir: str, window: int = 30, threshold: float = 0.2) -> DataFrame:
-    """Drift of the additive model's fit over each category's last matched days."""
+    """Drift of the additive model: its error on each category's last ``window`` days, which it has not seen."""
     _, s, hol = _inputs(spark, base_dir)
-    fitted = forecast.fit_additive(s, CATEGORY, 0, hol).where("fit_ok")
-    return evaluate.detect_drift(s, fitted, CATEGORY, window, threshold)
+    order = Window.partitionBy(*CATEGORY).orderBy(F.desc("ds"))
+    ranked = s.withColumn("_r", F.row_number().over(order))
+    recent, known = ranked.where(F.col("_r") <= window).drop("_r"), ranked.where(F.col("_r") > window).drop("_r")
+    ends = known.groupBy(*CATEGORY).agg(F.max("ds").alias("_a")).join(recent.groupBy(*CATEGORY).agg(F.max("ds").alias("_b")), CATEGORY)
+    days = ends.agg(F.max(F.datediff("_b", "_a"))).first()[0] or window
+    return evaluate.detect_drift(recent, forecast.fit_additive(known, CATEGORY, days, hol).where("fit_ok"), CATEGORY, window, threshold)
 
 
 def forecast_request(spark: SparkSession, base_dir: str, items=None, categories=None, from_date=None,
@@ -194,7 +197,7 @@ def forecast_request(spark: SparkSession, base_dir: str, items=None, categories=
         return fc.withColumn("yhat_corrected", F.lit(None).cast("double"))
     cut = F.lit(str(last_date)).cast("date")
     metrics = evaluate.error_metrics(s, fc.where(~F.col("is_future")), CATEGORY)
-    fitted, model = _residual_model(s, hol, periods)
+    model = _residual_model(s, hol, use_custom, series.price_per_box(ship))
     corr = residual.correct_forecast(model, fc.where(F.col("ds") > cut).withColumn("is_future", F.lit(True)),
                                      s, CATEGORY, hol)
     out = fc.where(F.col("ds") > cut).join(corr.select(*CATEGORY, "ds", "yhat_corrected"), [*CATEGORY, "ds"], "left")

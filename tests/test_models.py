@@ -94,7 +94,8 @@ def test_residual_correction_floors_at_zero(spark):
     s = _frame(spark, {"a": 5 + rng.normal(0, 1, 90), "b": 50 + rng.normal(0, 5, 90)})
     hol = spark.createDataFrame([(dt.date(2023, 1, 1), "신정")], "holiday_date date, holiday string")
     fitted = forecast.fit_additive(s, ["category"], 10, hol).where("fit_ok")
-    model = residual.train_residual_model(residual.residual_training_table(s, fitted, ["category"], hol), max_iter=5)
+    table = residual.residual_training_table(s, ["category"], hol, lambda known, keys, n: forecast.fit_additive(known, keys, n, hol), 40, 10, 10)
+    model = residual.train_residual_model(table, max_iter=5)
     out = residual.correct_forecast(model, fitted.where("is_future"), s, ["category"], hol)
     assert out.count() == 20 and out.where("yhat_corrected < 0").count() == 0
 
@@ -154,3 +155,25 @@ def test_held_out_month_of_regressor_forecasts(spark, data_root):
         both = actual.join(fc.where("is_future").select("category", "ds", "yhat"), ["category", "ds"])
         ratios[name] = both.agg(F.sum("yhat") / F.sum("y")).first()[0]
     assert all(0.75 <= r <= 1.25 for r in ratios.values()), ratios
+
+
+def test_residuals_are_of_unseen_days_and_correct_the_forecast(spark):
+    # Made up for the test: a level that the first days of each month raise, which the base forecast cannot know.
+    rng = np.random.default_rng(8)
+    start, n = dt.date(2023, 1, 1), 600
+    lift = np.array([20.0 if (start + dt.timedelta(days=i)).day <= 10 else 0.0 for i in range(n)])
+    s = _frame(spark, {c: 50 + lift + rng.normal(0, 1, n) for c in "ab"}, start)
+    known, unseen = s.where("ds < '2024-07-20'"), s.where("ds >= '2024-07-20'")
+    hol = spark.createDataFrame([(start, "신정")], "holiday_date date, holiday string")
+    base = lambda train, keys, days: forecast.fit_additive(train, keys, days, spec=fits.AdditiveSpec(n_changepoints=0, seasonalities=[(7.0, 2)]))
+    table = residual.residual_training_table(known, ["category"], hol, base, period=45)
+    assert table.where("ds <= cutoff").count() == 0 and table.count() > 200
+    changed = known.withColumn("y", F.when(F.col("ds") == "2024-06-20", F.lit(9999.0)).otherwise(F.col("y")))
+    features = [F.round(c, 9) for c in residual.FEATURES]
+    on_the_day = lambda x: sorted(map(tuple, residual.residual_training_table(x, ["category"], hol, base, period=45).where(
+        "ds = '2024-06-20' AND cutoff >= '2024-06-01'").select(*features).collect()))
+    assert on_the_day(known) == on_the_day(changed) != []
+    model = residual.train_residual_model(table)
+    out = residual.correct_forecast(model, base(known, ["category"], 34), known, ["category"], hol).join(unseen, ["category", "ds"])
+    plain, corrected = out.agg(F.avg(F.abs(F.col("yhat") - F.col("y"))), F.avg(F.abs(F.col("yhat_corrected") - F.col("y")))).first()
+    assert corrected < 0.7 * plain
