@@ -20,9 +20,11 @@ def _num_partitions(df: DataFrame) -> int:
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                group_by: list[str] | None = None, num_partitions: int | None = None) -> DataFrame:
+                group_by: list[str] | None = None, num_partitions: int | None = None, kind: str = "bigint") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be a total order), per ``group_by`` group.
 
+    ``kind`` is the type of the numbers; ``int`` suits short lists only.
+
     The numbered partitions are checkpointed (when a checkpoint folder is configured) so the
     per-partition counts and the rows come from the same materialised partitions.
     """
@@ -45,4 +47,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
         pos = F.col("_gidx") - F.col("_start") + 1
     else:
         pos = F.col("_gidx") + 1
-    return indexed.withColumn(name, pos.cast("int")).drop("_pid", "_local", "_offset", "_gidx", "_start")
+    return indexed.withColumn(name, pos.cast(kind)).drop("_pid", "_local", "_offset", "_gidx", "_start")
+
+
+def running_totals(df: DataFrame, column: str, order: list[Column], name: str, group_by: str) -> DataFrame:
+    """Add ``name``, the sum of ``column`` over the rows of a ``group_by`` group up to this one in ``order`` (a total order).
+
+    Rows are range-partitioned on the order; each partition sums its own rows and adds the totals of those before it.
+    """
+    ranged = cut_lineage(df.repartitionByRange(_num_partitions(df), F.col(group_by).asc_nulls_first(), *order)
+                           .withColumn("_pid", F.spark_partition_id()))
+    totals = ranged.groupBy(group_by, "_pid").agg(F.sum(column).alias("_total"))
+    before = totals.select(F.col(group_by).alias("_group"), "_pid", (F.sum("_total").over(
+        Window.partitionBy(group_by).orderBy("_pid")) - F.col("_total")).alias("_before"))
+    within = ranged.withColumn(name, F.sum(column).over(Window.partitionBy(group_by, "_pid").orderBy(*order)))
+    return (within.join(F.broadcast(before.withColumnRenamed("_pid", "_part")),
+                        F.col(group_by).eqNullSafe(F.col("_group")) & (F.col("_pid") == F.col("_part")))
+                  .withColumn(name, F.col(name) + F.col("_before")).drop("_pid", "_part", "_group", "_before"))

@@ -83,6 +83,16 @@ def latest_day(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy("site").agg(F.max("day").alias("_d"))
 
 
+def recent_days(hourly: DataFrame, days: int) -> DataFrame:
+    """Readings of each site's latest day, ``_d``, and the ``days`` days before it.
+
+    No site needs days before those of the site that stopped first; that bound reaches the table scan.
+    """
+    last = latest_day(hourly)
+    oldest = last.agg(F.date_sub(F.min("_d"), days)).scalar()
+    return hourly.where(F.col("day") >= oldest).join(last, "site").where(F.col("day") >= F.date_sub("_d", days))
+
+
 def hour_spine(sites: DataFrame) -> DataFrame:
     return sites.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
 
@@ -90,9 +100,8 @@ def hour_spine(sites: DataFrame) -> DataFrame:
 def weekday_hour_profile(hourly: DataFrame, days_back: int = 28) -> DataFrame:
     """Mean cumulative value by weekday (Monday 0) and hour over days L-days_back..L, on a full grid."""
     last = latest_day(hourly)
-    recent = (hourly.join(last, "site").where(F.col("day") >= F.date_sub("_d", days_back))
-                    .groupBy("site", F.weekday("day").alias("weekday"), "hour")
-                    .agg(F.avg("cum").alias("mean_cum")))
+    recent = (recent_days(hourly, days_back).groupBy("site", F.weekday("day").alias("weekday"), "hour")
+                                            .agg(F.avg("cum").alias("mean_cum")))
     grid = hour_spine(last.select("site", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday")))
     return grid.join(recent, ["site", "weekday", "hour"], "left").select(
         "site", F.col("weekday").cast("int"), F.col("hour").cast("int"), "mean_cum")
@@ -101,7 +110,7 @@ def weekday_hour_profile(hourly: DataFrame, days_back: int = 28) -> DataFrame:
 def intraday_compare(hourly: DataFrame) -> DataFrame:
     """Each site's latest day beside the two days before it, hour by hour."""
     last = latest_day(hourly)
-    recent = hourly.join(last, "site").where(F.col("day") >= F.date_sub("_d", 2))
+    recent = recent_days(hourly, 2)
     offset = F.datediff("_d", "day")
     cells = recent.groupBy("site", "hour").agg(
         *[F.max(F.when(offset == i, F.col("cum"))).alias(name)
@@ -126,7 +135,7 @@ def intraday_projection(hourly: DataFrame, days: int = 7) -> DataFrame:
     hourly increments of the prior days to the last actual.
     """
     last = latest_day(hourly)
-    window_rows = hourly.join(last, "site").where(F.col("day") >= F.date_sub("_d", days))
+    window_rows = recent_days(hourly, days)
     m = mean_hourly_increment(window_rows.select("site", "day", "hour", "cum"), last, days)
     today = window_rows.where(F.col("day") == F.col("_d")).select(
         "site", "hour", F.when(F.col("cum").isNotNull(),

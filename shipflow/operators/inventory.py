@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cells import NUMBER_PATTERN, shortest_text, strip
+from ..functions.latest import at_latest
 from ..functions.ranking import number_rows
 from ..functions.text import clean_barcode, natural_key
 from .sync import INVENTORY_COLUMNS, ORDER_COLS
@@ -30,16 +31,14 @@ def inventory_view(inventory: DataFrame, filters: dict[str, list] | None = None)
 
     ``inventory`` must carry the source order columns of its surviving rows.
     """
-    latest = inventory.agg(F.max("snap_date").alias("_d"))
-    rows = inventory.join(F.broadcast(latest), inventory["snap_date"] == latest["_d"], "left_semi")
-    rows = rows.withColumn("barcode", clean_barcode("barcode"))
+    rows = at_latest(inventory, "snap_date").withColumn("barcode", clean_barcode("barcode"))
     for column, allowed in (filters or {}).items():
         if allowed:
             rows = rows.where(F.coalesce(_display(column), F.lit("")).isin([str(v) for v in allowed]))
     loc = strip("location")
     numeric = F.when(loc.rlike(NUMBER_PATTERN), loc.try_cast("double"))
     order = [numeric.asc_nulls_last(), *[F.col(c).asc() for c in ORDER_COLS]]
-    ranked = number_rows(rows, order, name="position")
+    ranked = number_rows(rows, order, name="position", kind="int")
     return ranked.select("position", *VIEW_COLUMNS, *ORDER_COLS)
 
 
@@ -56,10 +55,10 @@ def inventory_facets(inventory: DataFrame) -> DataFrame:
     long = values.unpivot([], INVENTORY_COLUMNS, "column_name", "value").distinct()
     loc = long.where(F.col("column_name") == "location")
     others = long.where(F.col("column_name") != "location")
-    loc_ranked = number_rows(loc, [natural_key("value").asc(), F.col("value").asc()], name="position",
+    loc_ranked = number_rows(loc, [natural_key("value").asc(), F.col("value").asc()], name="position", kind="int",
                              group_by=["column_name"])
     other_ranked = number_rows(others, [F.collate(F.col("value"), "ko").asc(), F.col("value").asc()],
-                               name="position", group_by=["column_name"])
+                               name="position", kind="int", group_by=["column_name"])
     return loc_ranked.unionByName(other_ranked).select("column_name", "value", "position")
 
 

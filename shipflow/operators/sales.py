@@ -203,7 +203,7 @@ def sales_summary(shipments: DataFrame, items=None, categories=None) -> DataFram
                .withColumn("level", F.lit(level)))
         levels.append(agg)
     both = levels[0].unionByName(levels[1])
-    ranked = number_rows(both, [F.col("amount").desc(), F.col("name").asc()], name="rank", group_by=["level"])
+    ranked = number_rows(both, [F.col("amount").desc(), F.col("name").asc()], name="rank", kind="int", group_by=["level"])
     return ranked.select("level", "name", "boxes", "amount", "rank")
 
 
@@ -296,7 +296,7 @@ def category_day_pivot(shipments: DataFrame, n_dates: int = 5) -> DataFrame:
     share = F.when((F.col("_max") > 0) & F.col("boxes").isNotNull(), F.least(F.col("boxes") / F.col("_max"), F.lit(1.0)))
     full = full.withColumn("share", share)
     first = full.where(F.col("date_rank") == 1).select("category", F.col("boxes").alias("_b1"))
-    ranked = number_rows(first, [F.col("_b1").desc_nulls_last(), F.col("category").asc()], name="position")
+    ranked = number_rows(first, [F.col("_b1").desc_nulls_last(), F.col("category").asc()], name="position", kind="int")
     body = full.join(ranked.select("category", "position"), "category", "left")
     totals = (cells.groupBy("date_rank", "ship_date").agg(F.sum("boxes").alias("boxes"),
                                                           F.sum("amount").cast(AMOUNT_TYPE).alias("amount"))
@@ -371,4 +371,4 @@ def distinct_members(shipments: DataFrame, member: str, within: str, values=None
     if wanted:
         rows = rows.where(F.col(within).isin(wanted))
     names = rows.where(F.col(member).isNotNull()).select(member).distinct()
-    return number_rows(names, [F.collate(F.col(member), "ko").asc(), F.col(member).asc()], name="position")
+    return number_rows(names, [F.collate(F.col(member), "ko").asc(), F.col(member).asc()], name="position", kind="int")

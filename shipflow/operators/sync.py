@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cells import (INVENTORY_DATE_FORMATS, SHIPMENT_DATE_FORMATS, blank_to_null, is_blank,
                                parse_amount, parse_date, parse_digits, parse_number)
+from ..functions.latest import at_latest, latest
 
 ORDER_COLS = ["pulled_at", "src_file", "row_no"]
 SHIPMENT_KEY = ["ship_date", "item", "category"]
@@ -34,16 +35,13 @@ INVENTORY_HEADERS = {"일자": "snap_date", "시간": "snap_time", "로케이션
 # ---------------------------------------------------------------- pulls
 
 def newest_pull(raw: DataFrame) -> DataFrame:
-    """Rows of the pull with the largest pulled_at (a one-row broadcast side)."""
-    latest = raw.agg(F.max("pulled_at").alias("_p"))
-    return raw.join(F.broadcast(latest), raw["pulled_at"] == latest["_p"], "left_semi")
+    """Rows of the pull with the largest pulled_at."""
+    return at_latest(raw, "pulled_at")
 
 
 def second_newest_pull(raw: DataFrame) -> DataFrame:
     """Rows of the pull just before the newest one."""
-    latest = raw.agg(F.max("pulled_at").alias("_p"))
-    older = raw.join(F.broadcast(latest), raw["pulled_at"] < latest["_p"], "left_semi")
-    return newest_pull(older)
+    return newest_pull(raw.where(F.col("pulled_at") < latest(raw, "pulled_at")))
 
 
 def last_in_source_order(df: DataFrame, key: list[str], values: list[str],

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shipflow.operators import intraday, sync
 from shipflow.plans import sales, shipments
 from shipflow.sources.tables import read_table
 
@@ -10,9 +11,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_newest_pull_and_column_pruning_reach_the_scan(spark, small_dir):
-    plan = _plan(shipments.shipment_sync(spark, small_dir))
-    assert "BroadcastHashJoin" in plan
+@pytest.mark.parametrize("rows", [sync.newest_pull, sync.second_newest_pull])
+def test_newest_pull_is_a_filter_of_the_scan(spark, small_dir, rows):
+    """The newest time is looked up first; its equality is then a filter of the Parquet reader, not a join."""
+    found = rows(read_table(spark, small_dir, "ship_rows"))
+    plan = _plan(found)
+    assert "HashJoin" not in plan and "EqualTo(pulled_at,ScalarSubquery#" in plan
+    times = sorted(r[0] for r in read_table(spark, small_dir, "ship_rows").select("pulled_at").distinct().collect())
+    assert [r[0] for r in found.select("pulled_at").distinct().collect()] == [times[-1 if rows is sync.newest_pull else -2]]
+
+
+def test_oldest_needed_day_is_a_filter_of_the_stored_hourly_table(spark, small_dir, run_dir):
+    hourly = intraday.hourly_table(read_table(spark, small_dir, "hour_sheet"))
+    hourly.write.parquet(f"{run_dir}/hourly")
+    plan = _plan(intraday.intraday_projection(spark.read.parquet(f"{run_dir}/hourly")))
+    assert "GreaterThanOrEqual(day,ScalarSubquery#" in plan
+
+
+def test_filters_and_column_pruning_reach_the_scan(spark, small_dir):
     rows = read_table(spark, small_dir, "ship_rows").where("pulled_at > '2025-06-29'").select("pulled_at", "boxes")
     text = rows._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(pulled_at), GreaterThan(pulled_at" in text
@@ -57,8 +73,6 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
 
     from pyspark.sql import functions as F
 
-    from shipflow.operators import sync
-
     # a third of the rows share one key; the winner must be its last row in source order
     n = 3000
     raw = spark.range(n, numPartitions=8).select(
@@ -74,3 +88,21 @@ def test_hot_key_is_reduced_before_the_shuffle(spark):
     hot = out.where("item = 'hot'").collect()
     assert len(hot) == 1 and hot[0].boxes == float(max(i for i in range(n) if i % 3 == 0))
     assert out.count() == 1 + sum(1 for i in range(n) if i % 3)
+
+
+def test_quartiles_with_one_very_common_value(spark):
+    """Equal values are counted before they are put in order, so one value may fill most of a column."""
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from shipflow.operators.profile import describe_table
+
+    rows = spark.range(0, 40_001, numPartitions=8).select(
+        F.when(F.col("id") % 10 < 6, F.lit(5.0)).otherwise(F.pmod(F.hash("id"), F.lit(997)) / 4).alias("a"),
+        F.when(F.col("id") < 6, F.col("id") * F.col("id")).alias("b"), F.lit(None).cast("double").alias("c"), F.lit("x").alias("d"))
+    got = {(r.column_name, r.stat): r.value for r in describe_table(rows, ["a", "b", "c"], ["d"]).collect()}
+    table = rows.toPandas()
+    for column in "ab":
+        want = np.percentile(table[column].dropna(), [25, 50, 75])
+        assert [got[column, q] for q in ("p25", "p50", "p75")] == pytest.approx(want)
+    assert not [k for k in got if k[0] == "c"]
