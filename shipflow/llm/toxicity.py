@@ -1,10 +1,9 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-An insult alone says little: "he said you are no idiot" reports and negates it. Small transducers read a
-clause word by word and pass on weighted marks: one marks insults, one threats, one the person aimed at,
-one negation and one reported speech. Their composition weighs each insult or threat by the marks that are
-active where it stands, and a document is scored by its matched clauses. The insults are learned from
-labelled documents: words, and beginnings of words, that toxic documents have and others hardly have.
+An insult alone says little: "he said you are no idiot" reports and negates it. Five small transducers read a
+clause word by word: for insults, threats, negation, reported speech and the person aimed at. Their composition
+weighs each insult or threat by what stands around it, and a document is scored by its matched clauses. Insults,
+and words that take the edge off them, are learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from .common import send_package
 from .labelled import labelled_sample
+from .transducers import Transducer
 
 #: Documents with label 0 and with label 1 that insults and weights are learned from, at most.
 SAMPLE_PER_CLASS = 2500
@@ -30,7 +30,7 @@ MIN_ODDS, MIN_EVIDENCE = 8.0, 10.0
 #: A clean document with a term outweighs so many toxic ones that it explains.
 CLEAN_COST = 5
 
-# Marks in English, German, French and Spanish.
+# Words of each class in English, German, French and Spanish.
 THREATS = {"kill", "hurt", "destroy", "punish", "töten", "umbringen", "tuer", "frapper", "matar", "golpear"}
 TARGETS = {"you", "your", "he", "she", "they", "them", "du", "dich", "ihr", "sie", "tu", "toi", "vous", "ils", "tú", "usted", "ellos"}
 NEGATIONS = {"not", "no", "never", "nicht", "kein", "keine", "nie", "pas", "jamais", "no", "nunca"}
@@ -44,11 +44,65 @@ REACH = 3
 NEGATED, REPORTED, AIMED = 0.4, 0.6, 1.5
 
 
+OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT, HIT = "other", "insult", "threat", "target", "negation", "report", "hit"
+ALPHABET = (OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT)
+
+
+def insults_hit() -> Transducer:
+    """An insult is a hit wherever it stands."""
+    return Transducer((0,), frozenset({0}), {(0, INSULT): (0, HIT, 1.0)})
+
+
+def targets_aim() -> Transducer:
+    """Hits weigh more, and threats are hits, in a clause that names a person before or after them.
+
+    A path begins in ``plain``, or in ``awaited`` for a clause that will name someone, and then counts only if it does.
+    """
+    arcs = {("awaited", TARGET): ("aimed", TARGET, 1.0)}
+    for state in ("awaited", "aimed"):
+        arcs |= {(state, HIT): (state, HIT, AIMED), (state, THREAT): (state, THREAT, AIMED)}
+    arcs["plain", THREAT] = "plain", OTHER, 1.0
+    return Transducer(("plain", "awaited"), frozenset({"plain", "aimed"}), arcs)
+
+
+def threats_hit() -> Transducer:
+    """Threats that are still there after ``targets_aim`` are hits."""
+    return Transducer((0,), frozenset({0}), {(0, THREAT): (0, HIT, 1.0)})
+
+
+def negations_weaken() -> Transducer:
+    """A negation weakens hits among the next words; the state is the number of words that it still reaches."""
+    arcs = {(left, NEGATION): (REACH, NEGATION, 1.0) for left in range(REACH + 1)}
+    for left in range(1, REACH + 1):
+        arcs |= {(left, s): (left - 1, s, 1.0) for s in (OTHER, TARGET, REPORT)} | {(left, HIT): (left - 1, HIT, NEGATED)}
+    return Transducer((0,), frozenset(range(REACH + 1)), arcs)
+
+
+def reports_weaken() -> Transducer:
+    """A word of reporting weakens all hits after it."""
+    return Transducer(("own", ), frozenset({"own", "reported"}),
+                      {("own", REPORT): ("reported", REPORT, 1.0), ("reported", HIT): ("reported", HIT, REPORTED)})
+
+
+def clause_grammar() -> Transducer:
+    """All five in one."""
+    whole = insults_hit()
+    for part in (targets_aim(), threats_hit(), negations_weaken(), reports_weaken()):
+        whole = whole.then(part, ALPHABET)
+    return whole
+
+
 class Grammar:
-    """The composed transducers with the insults' weights, and the final step from matches to a score."""
+    """The composed transducers, the words of each class, and the final step from matches to a score.
+
+    ``insults`` maps words, and beginnings of words marked with ``*``, to weights. ``softeners`` are further words
+    that weaken an insult after them.
+    """
 
-    def __init__(self, insults: dict[str, float]):
-        self.insults = insults
+    def __init__(self, insults: dict[str, float], softeners: frozenset[str] = frozenset()):
+        self.insults, self.clauses = insults, clause_grammar()
+        classes = ((REPORT, REPORTS | softeners), (NEGATION, NEGATIONS), (TARGET, TARGETS), (THREAT, THREATS))
+        self.classes = {word: (kind, 1.0) for kind, words in classes for word in words}
         terms = sorted({*insults, *THREATS}, key=len, reverse=True)
         whole = [re.escape(t) for t in terms if not t.endswith("*")]
         stems = [re.escape(t[:-1]) for t in terms if t.endswith("*")]
@@ -58,24 +112,18 @@ class Grammar:
     def weight(self, word: str) -> float:
         return max(self.insults.get(t, 0.0) for t in (word, *(word[:n] + "*" for n in STEMS)))
 
+    def symbol(self, word: str) -> tuple[str, float]:
+        """The class of a word and its weight."""
+        weight = self.weight(word)
+        return (INSULT, weight) if weight else self.classes.get(word, (OTHER, 0.0))
+
     def clause(self, words: list[str]) -> float:
         """Weight of the heaviest path of one clause."""
-        negated = reported = 0
-        total = threat = 0.0
-        aimed = not TARGETS.isdisjoint(words)
-        for word in words:
-            insult = self.weight(word)
-            mark = insult or (1.0 if word in THREATS and aimed else 0.0)
-            if mark:
-                threat = mark * (NEGATED if negated else 1) * (REPORTED if reported else 1) * (AIMED if aimed else 1)
-                total += threat
-            negated = REACH if word in NEGATIONS else max(0, negated - 1)
-            reported = reported or word in REPORTS
-        return total
+        return self.clauses.heaviest([self.symbol(word) for word in words], HIT)
 
-    def matches(self, text: str | None) -> tuple[float, float]:
-        """The heaviest matched clause, and the logarithm of the sum of all."""
-        text, heaviest, total, done = (text or "").lower(), 0.0, 0.0, 0
+    def matched_clauses(self, text: str) -> Iterator[list[str]]:
+        """The words of each clause with an insult or a threat; ``text`` is in lower case."""
+        done = 0
         for match in self.find.finditer(text):
             if match.start() < done:
                 continue  # in the clause before
@@ -84,9 +132,12 @@ class Grammar:
                 before = mark.end()
             after = CLAUSE.search(text, match.end())
             done = after.start() if after else len(text)
-            weight = self.clause(WORD.findall(text, before, done))
-            heaviest, total = max(heaviest, weight), total + weight
-        return heaviest, float(np.log1p(total))
+            yield WORD.findall(text, before, done)
+
+    def matches(self, text: str | None) -> tuple[float, float]:
+        """The heaviest matched clause, and the logarithm of the sum of all."""
+        weights = [self.clause(words) for words in self.matched_clauses((text or "").lower())]
+        return max(weights, default=0.0), float(np.log1p(sum(weights)))
 
     def score(self, texts) -> np.ndarray:
         x = np.array([(1.0, *self.matches(t)) for t in texts]).reshape(-1, 3)
@@ -140,6 +191,27 @@ def learn_insults(texts, y: np.ndarray) -> dict[str, float]:
     return insults | {t: w for t, w in weights.items() if len(documents[t]) >= usual and clean[t] * 100 < usual}
 
 
+def learn_softeners(texts, y: np.ndarray, insults: dict[str, float]) -> frozenset[str]:
+    """Words ahead of an insult in the same clause that clean documents have and toxic ones hardly have."""
+    grammar, found = Grammar(insults), {0: Counter(), 1: Counter()}
+    for text, toxic in zip(texts, y):
+        ahead = set()
+        for words in grammar.matched_clauses(text.lower()):
+            at = [i for i, word in enumerate(words) if grammar.weight(word)]
+            ahead.update(words[:at[-1]] if at else ())
+        found[int(toxic)].update({w for w in ahead if not grammar.weight(w)} | {""})  # "" counts the documents
+    clean, toxic = found[0], found[1]
+    share = clean[""] / max(1, clean[""] + toxic[""])
+
+    def telling(word: str) -> bool:
+        n, other = clean[word], toxic[word]
+        odds = ((n + 0.5) / (clean[""] + 1)) / ((other + 0.5) / (toxic[""] + 1))
+        evidence = n * np.log(n / (n + other) / share) + (other and other * np.log(other / (n + other) / (1 - share)))
+        return odds >= MIN_ODDS and evidence >= MIN_EVIDENCE
+
+    return frozenset(w for w in clean if w and telling(w))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, per_class: int = SAMPLE_PER_CLASS) -> Grammar:
     """The grammar with insults and weights learned from at most ``per_class`` documents of each label outside ``fold``.
 
@@ -149,7 +221,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, per_class: in
     y = sample["y"].to_numpy(dtype=float)
     if len(set(y)) < 2:
         return Grammar({})
-    grammar = Grammar(learn_insults(sample["text"], y))
+    insults = learn_insults(sample["text"], y)
+    grammar = Grammar(insults, learn_softeners(sample["text"], y, insults))
     grammar.calibrate(sample["text"], y)
     return grammar
 

@@ -1,11 +1,14 @@
 """Accuracy of the fitted models on held-out labels, and scores of odd texts."""
 
+import itertools
 import os
 
+import numpy as np
 import pytest
 
 from shipflow.llm import jobs, quality, toxicity
 from shipflow.llm.labelled import held_out
+from shipflow.llm.transducers import Transducer
 
 # Made up for the tests.
 ODD_TEXTS = [None, "", " \n", "word", "a" * 50_000, "fine words here. " * 4000, "日本語 😀", "one", "one"]
@@ -45,3 +48,38 @@ def test_grammar_reads_long_clauses_from_their_start():
     weight = lambda text: grammar.matches(text)[0]
     assert weight(f"they {far} will hurt someone") == weight("they will hurt someone") > 0
     assert weight(f"someone said {far} what a fool") == weight("someone said what a fool") < weight(f"someone said, {far} what a fool")
+
+
+def test_composition_equals_one_transducer_after_the_other():
+    """On every short clause, the composed grammar weighs what its parts give when each reads the output of the one before."""
+    parts = [toxicity.insults_hit(), toxicity.targets_aim(), toxicity.threats_hit(), toxicity.negations_weaken(), toxicity.reports_weaken()]
+    whole = toxicity.clause_grammar()
+
+    def one_by_one(symbols, starts):
+        states, total = list(starts), 0.0
+        for symbol in symbols:
+            factor = 1.0
+            for i, part in enumerate(parts):
+                states[i], symbol, by = part.step(states[i], symbol)
+                factor *= by
+            total += factor * (symbol == toxicity.HIT)
+        return total if all(s in p.ends for s, p in zip(states, parts)) else 0.0
+
+    for length in range(5):
+        for symbols in itertools.product(toxicity.ALPHABET, repeat=length):
+            want = max(one_by_one(symbols, starts) for starts in itertools.product(*(p.starts for p in parts)))
+            assert whole.heaviest([(s, 1.0) for s in symbols], toxicity.HIT) == pytest.approx(want)
+
+
+def test_paths_that_end_elsewhere_do_not_count():
+    pair = Transducer((0,), frozenset({2}), {(0, "a"): (1, "x", 2.0), (1, "b"): (2, "x", 3.0)})
+    assert pair.heaviest([("a", 1.0)], "x") == 0 and pair.heaviest([("a", 1.0), ("b", 0.5)], "x") == 3.5
+
+
+def test_words_that_soften_an_insult_are_learned():
+    # Invented sentences with a mild word: clean documents quote it after "allegedly", toxic ones do not.
+    texts = [f"report {i}, allegedly a fool" for i in range(40)] + [f"note {i}, what a fool" for i in range(40)]
+    found = toxicity.learn_softeners(texts, np.repeat([0.0, 1.0], 40), {"fool": 0.9})
+    assert found == {"allegedly"}
+    grammar = toxicity.Grammar({"fool": 0.9}, found)
+    assert grammar.matches("allegedly a fool")[0] < grammar.matches("a fool")[0]
