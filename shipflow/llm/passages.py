@@ -1,95 +1,153 @@
 """Remove passages that earlier documents already hold, by seed and extend.
 
-Each document gives winnowed anchors: hashes of 8 words that equal 20-word passages choose alike. Documents
-meet on equal anchors, and the words to the left and right of an anchor decide how far the match reaches.
-Matched windows that touch or overlap join into maximal repeats, and all but the first occurrence goes.
+Each document gives winnowed anchors: 8 words that equal 20-word passages choose alike. Only anchors that occur
+again are looked at, together with the words around them. Each occurrence is extended to the left and right, word by
+word, against the earliest one. What differs from that one may still repeat a third document, so the remaining
+20-word passages meet once more on a digest of their words. Matched passages that touch or overlap join into maximal
+repeats, and all but the first occurrence goes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .anchors import anchor_runs, run_hashes, word_hashes, word_spans
-from .common import identified
+from .common import identified, may_match, stored
 
 WINDOW, SEED = 20, 8
+#: An anchor with more occurrences than this, and over a thousandth of all, is spread over tasks.
+CROWD = 10_000
+#: Parts that the occurrences of such an anchor are spread over.
+PARTS = 256
 
 
-def anchor_rows(text: str, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """Of each anchor: its hash, its first window, and the hashes of its windows in a row."""
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
-    words = word_hashes(data, *word_spans(data))
-    windows = run_hashes(words, window)
-    seeds = run_hashes(words, seed)
-    at, first, last = anchor_runs(seeds, len(windows), window - seed + 1)
-    packed = windows.tobytes()
-    return seeds[at].view(np.int64), first, [packed[a * 8:(b + 1) * 8] for a, b in zip(first.tolist(), last.tolist())]
+def anchors_of(text: str, window: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Of each anchor of a text in UTF-8: its hash, first word, and first and last window; then where words start and end."""
+    data = np.frombuffer(text, dtype=np.uint8)
+    starts, ends = word_spans(data)
+    seeds = run_hashes(word_hashes(data, starts, ends), seed)
+    at, first, last = anchor_runs(seeds, len(starts) - window + 1, window - seed + 1)
+    return seeds[at].view(np.int64), at, first, last, starts, ends
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
-    """id, tag and ``spans`` array<bigint> (first word * 2^32 + end word) of passages that also start earlier."""
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeated_anchors(texts: DataFrame, window: int, seed: int) -> DataFrame:
+    """``seed``, the hash of each anchor that occurs more than once, and its number of occurrences ``n``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns, size = [[], [], [], []], 0
-            for text, doc, tag in zip(*(batch.column(c) for c in ("text", "id", "tag"))):
-                hashes, first, checks = anchor_rows(text.as_py(), window, seed)
-                columns[0].append(hashes)
-                columns[1].append(np.full(len(first), doc.as_py()))
-                columns[2].append((first << 32) | (tag.as_py() & 0xFFFFFFFF))
-                columns[3] += checks
-                size += len(first)
-                if size > 100_000:
-                    yield rows(columns)
-                    columns, size = [[], [], [], []], 0
-            if size:
-                yield rows(columns)
-
-    def rows(columns: list[list]) -> pa.RecordBatch:
-        numbers = [pa.array(np.concatenate(c).astype(np.int64)) for c in columns[:3]]
-        return pa.RecordBatch.from_arrays([*numbers, pa.array(columns[3], pa.binary())], ["seed", "id", "place", "checks"])
+            for text in batch.column("text"):
+                hashes = anchors_of(text.as_py().encode("utf-8", "surrogatepass"), window, seed)[0]
+                if len(hashes):
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes)], ["seed"])
+
+    return texts.select("text").mapInArrow(count, "seed bigint").groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+
 
+def occurrences(texts: DataFrame, window: int, seed: int) -> DataFrame:
+    """Each anchor with the words of all windows that chose it.
+
+    ``place`` holds the first window and the tag, ``lead`` the number of words before the anchor.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, doc, tag in zip(*(batch.column(c) for c in ("text", "id", "tag"))):
+                data = text.as_py().encode("utf-8", "surrogatepass")
+                hashes, at, first, last, starts, ends = anchors_of(data, window, seed)
+                for i in range(0, len(hashes), 20_000):
+                    own = slice(i, i + 20_000)
+                    words = [data[a:b] for a, b in zip(starts[first[own]].tolist(), ends[last[own] + window - 1].tolist())]
+                    place = (first[own] << 32) | (tag.as_py() & 0xFFFFFFFF)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[own]), pa.array(np.full(len(words), doc.as_py())), pa.array(place),
+                         pa.array((at - first)[own].astype(np.int32)), pa.array(words, pa.binary())],
+                        ["seed", "id", "place", "lead", "words"])
+
+    return texts.mapInArrow(cut, "seed bigint, id bigint, place bigint, lead int, words binary")
+
+
+def matched_windows(words: list[bytes], lead: int, other: list[bytes], other_lead: int, window: int, seed: int) -> tuple[int, int]:
+    """First and end of the windows in ``words`` that the match around the anchor covers, extended both ways."""
+    if words[lead:lead + seed] != other[other_lead:other_lead + seed]:
+        return 0, 0
+    left, right = 0, seed
+    while left < min(lead, other_lead) and words[lead - left - 1] == other[other_lead - left - 1]:
+        left += 1
+    while right < min(len(words) - lead, len(other) - other_lead) and words[lead + right] == other[other_lead + right]:
+        right += 1
+    return lead - left, max(lead - left, lead + right - window + 1)
+
+
+def extended(found: DataFrame, window: int, seed: int) -> DataFrame:
+    """Matches with the earliest occurrence of each anchor, and the windows that differ from it.
+
+    A match has its ``span`` (first word * 2^32 + end word). Other windows have the first word in ``span``
+    and a digest of their words in ``key``. Rows come sorted, so a task holds one earlier occurrence only.
+    """
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by seed, document and place, so the first window of a kind is the earliest."""
-        open_seed, open_keys, open_docs, open_starts = None, *(np.empty(0, dtype=t) for t in (np.uint64, np.int64, np.int64))
+        group = earliest = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            seeds, docs_, places = (batch.column(i).to_numpy() for i in range(3))
-            checks = batch.column(3).to_pylist()
-            sizes = np.fromiter(map(len, checks), dtype=np.int64, count=len(checks)) // 8
-            owner = np.repeat(np.arange(len(seeds)), sizes)
-            keys = np.frombuffer(b"".join(checks), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + seeds.view(np.uint64)[owner]
-            starts = (places >> 32)[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            carried = len(open_keys) if seeds[0] == open_seed else 0
-            if carried:
-                keys, docs_of, all_starts = (np.concatenate(x) for x in ((open_keys, keys), (open_docs, docs_[owner]), (open_starts, starts)))
-            else:
-                docs_of, all_starts = docs_[owner], starts
-            _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-            first = first[group]
-            repeat = ((docs_of != docs_of[first]) | (all_starts != all_starts[first]))[carried:]
-            if repeat.any():
-                hit, at = owner[repeat], starts[repeat]
-                new = np.flatnonzero(np.concatenate([[True], hit[1:] != hit[:-1]]))
-                last = np.append(new[1:], len(hit)) - 1
-                # the windows of one anchor lie closer together than one is long, so they cover all between them
-                yield pa.RecordBatch.from_arrays([pa.array(docs_[hit[new]]), pa.array(places[hit[new]] & 0xFFFFFFFF),
-                                                  pa.array((at[new] << 32) | (at[last] + window))], ["id", "tag", "span"])
-            kept = np.zeros(len(keys), dtype=bool)
-            kept[np.unique(first)] = True
-            kept[carried:] &= seeds[owner] == seeds[-1]
-            kept[:carried] &= seeds[0] == seeds[-1]
-            open_seed, open_keys, open_docs, open_starts = seeds[-1], keys[kept], docs_of[kept], all_starts[kept]
-
-    found = identified(docs).select("text", "id", "tag").mapInArrow(anchors, "seed bigint, id bigint, place bigint, checks binary")
-    spans = (found.repartition("seed").sortWithinPartitions("seed", "id", "place")
-                  .mapInArrow(extend, "id bigint, tag bigint, span bigint"))
+            rows = []
+            for anchor, part, doc, place, lead, text in zip(*(batch.column(c).to_pylist() for c in ("seed", "part", "id", "place", "lead", "words"))):
+                start, tag = place >> 32, place & 0xFFFFFFFF
+                if (anchor, part) != group:
+                    group, earliest, same, other = (anchor, part), (doc, place), (lead, text), None
+                    matched, rest = (0, 0), part >= 0  # the parts of one anchor have yet to meet
+                elif (doc, place) == earliest:
+                    continue  # a repeated row
+                else:
+                    rest = True
+                    if (lead, text) == same:
+                        matched = None
+                    else:
+                        other = other or same[1].split()
+                        matched = matched_windows(text.split(), lead, other, same[0], window, seed)
+                if matched is None:
+                    rows.append((doc, tag, start << 32 | start + len(text.split()), None))
+                    continue
+                if matched[1] > matched[0]:
+                    rows.append((doc, tag, start + matched[0] << 32 | start + matched[1] + window - 1, None))
+                if rest:
+                    words = text.split()
+                    for i in range(len(words) - window + 1):
+                        if not matched[0] <= i < matched[1]:
+                            rows.append((doc, tag, start + i, blake2b(b" ".join(words[i:i + window]), digest_size=12).digest()))
+            if rows:
+                types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", "tag", "span", "key"])
+
+    return (found.repartition("seed", "part").sortWithinPartitions("seed", "part", "id", "place")
+                 .mapInArrow(extend, "id bigint, tag bigint, span bigint, key binary"))
+
+
+def spread(anchors: DataFrame, crowd: int) -> Column:
+    """The part of a crowded anchor that an occurrence belongs to; -1 for all other anchors.
+
+    At most a thousand anchors can each hold over a thousandth of all occurrences, so their list stays short.
+    """
+    total = anchors.agg(F.sum("n")).first()[0] or 0
+    crowded = [r["seed"] for r in anchors.where((F.col("n") > crowd) & (F.col("n") * 1000 > total)).select("seed").collect()]
+    return F.when(F.col("seed").isin(crowded), F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")).otherwise(-1)
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEED, crowd: int = CROWD) -> DataFrame:
+    """id, tag and ``spans`` array<bigint> (first word * 2^32 + end word) of passages that also start earlier."""
+    texts = identified(docs).select("text", "id", "tag")
+    anchors = stored(repeated_anchors(texts, window, seed), "passage-anchors")
+    found = may_match(occurrences(texts, window, seed), "seed", anchors.select("seed")).withColumn("part", spread(anchors, crowd))
+    matches = stored(extended(found, window, seed), "passage-matches")
+    rest = matches.where("key IS NOT NULL")
+    own = F.struct("id", "span", "tag")
+    first = rest.groupBy("key").agg(F.min(own).alias("first"), F.max(own).alias("last")).where("first != last").drop("last")
+    first = stored(first, "passage-firsts")
+    later = may_match(rest, "key", first.select("key")).join(first, "key").where(own != F.col("first"))
+    spans = matches.where("key IS NULL").select("id", "tag", "span").union(
+        later.select("id", "tag", F.shiftleft("span", 32) + F.col("span") + window))
     signed = F.when(F.col("tag") >= 2 ** 31, F.col("tag") - 2 ** 32).otherwise(F.col("tag")).cast("int")
     return spans.groupBy("id", signed.alias("tag")).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 

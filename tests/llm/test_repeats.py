@@ -48,6 +48,18 @@ def test_repeated_passages_of_odd_texts(spark):
     assert passages.remove_repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("crowd", [1, 10_000])
+def test_passages_around_one_very_common_phrase(spark, crowd):
+    """Made-up texts share a phrase of 8 words; what surrounds it is new, copied from the first text, or from a later one."""
+    phrase, words = "all of it was gone by the morning", lambda n, k: " ".join(f"{n}x{i}" for i in range(k))
+    texts = [f"{words(i % 40 if i % 3 else i, 15)} {phrase} {words(i % 25 if i % 4 else i, 15)}" for i in range(400)]
+    docs = documents(spark, texts)
+    spans = {r["id"]: r["spans"] for r in passages.repeated_spans(docs, crowd=crowd).collect()}
+    for d, n, gone, _ in repeated_words(list(enumerate(texts))):
+        assert passages.removed_mask(spans.get(d), n).sum() == gone
+    assert len(spans) > 100
+
+
 def test_passages_with_partly_equal_hashes_stay(spark):
     """The hashes of each pair of 20 words agree in their lower 5 bytes, and so do their anchors."""
     shared = "the harbour master wrote down every ship that came in before noon and then closed the heavy book"
