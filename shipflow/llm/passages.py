@@ -37,6 +37,19 @@ def anchors_of(text: str, window: int, seed: int) -> tuple[np.ndarray, ...]:
     return seeds[at].view(np.int64), at, first, last, starts, ends
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``rows``, since each batch costs time of its own."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 def repeated_anchors(texts: DataFrame, window: int, seed: int) -> DataFrame:
     """``seed``, the hash of each anchor that occurs more than once, and its number of occurrences ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +59,7 @@ def repeated_anchors(texts: DataFrame, window: int, seed: int) -> DataFrame:
                 if len(hashes):
                     yield pa.RecordBatch.from_arrays([pa.array(hashes)], ["seed"])
 
-    return texts.select("text").mapInArrow(count, "seed bigint").groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
+    return texts.select("text").mapInArrow(lambda batches: gathered(count(batches)), "seed bigint").groupBy("seed").agg(F.count("*").alias("n")).where("n > 1")
 
 
 def occurrences(texts: DataFrame, window: int, seed: int) -> DataFrame:
@@ -68,7 +81,7 @@ def occurrences(texts: DataFrame, window: int, seed: int) -> DataFrame:
                          pa.array((at - first)[own].astype(np.int32)), pa.array(words, pa.binary())],
                         ["seed", "id", "place", "lead", "words"])
 
-    return texts.mapInArrow(cut, "seed bigint, id bigint, place bigint, lead int, words binary")
+    return texts.mapInArrow(lambda batches: gathered(cut(batches)), "seed bigint, id bigint, place bigint, lead int, words binary")
 
 
 def matched_windows(words: list[bytes], lead: int, other: list[bytes], other_lead: int, window: int, seed: int) -> tuple[int, int]:
