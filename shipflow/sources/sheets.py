@@ -83,20 +83,20 @@ def read_sheet(spark: SparkSession, path: str, headers: dict[str, str] | None =
 def promote_header(df: DataFrame, file_col: str = "src_file", order_col: str = "row_no") -> DataFrame:
     """When every data column is generic (field1, field2, ...), each file's first row becomes its header.
 
-    Files sharing a header are renamed together; groups with different headers are combined by name.
+    Files sharing a header are renamed together; groups with different headers are combined by name. Only the
+    different headers reach the Spark driver, however many files there are.
     """
     data_cols = [c for c in df.columns if c not in (file_col, order_col, "pulled_at")]
     if not data_cols or not all(GENERIC_NAME.match(c) for c in data_cols):
         return df
-    firsts = df.groupBy(file_col).agg(F.min(order_col).alias("_first"))
-    header_rows = (df.join(firsts, file_col).where(F.col(order_col) == F.col("_first"))
-                     .select(file_col, F.array(*[F.coalesce(F.col(c), F.lit("")) for c in data_cols]).alias("_h")))
-    headers = header_rows.groupBy("_h").agg(F.collect_list(file_col).alias("_files")).collect()
-    body = df.join(firsts, file_col).where(F.col(order_col) != F.col("_first")).drop("_first")
+    row = F.struct(F.col(order_col).alias("at"), F.array(*[F.coalesce(F.col(c), F.lit("")) for c in data_cols]).alias("header"))
+    firsts = df.groupBy(file_col).agg(F.min(F.when(F.col(order_col).isNotNull(), row)).alias("_first"))
+    headers = firsts.where("_first IS NOT NULL").select("_first.header").distinct().collect()
+    body = df.join(firsts, file_col).where(F.col(order_col) != F.col("_first.at"))
     out = None
-    for row in headers:
-        names = [n.strip() or c for n, c in zip(row["_h"], data_cols)]
-        part = body.where(F.col(file_col).isin(row["_files"]))
+    for (header,) in headers:
+        names = [n.strip() or c for n, c in zip(header, data_cols)]
+        part = body.where(F.col("_first.header") == F.array(*map(F.lit, header))).drop("_first")
         part = part.select(*[c for c in part.columns if c not in data_cols],
                            *[F.col(c).alias(n) for c, n in zip(data_cols, names)])
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)

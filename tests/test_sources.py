@@ -141,3 +141,11 @@ def test_quoted_line_breaks_in_both_encodings(spark, run_dir):
         got.setdefault(os.path.basename(r.src_file), []).append((r.ship_date, (r.item or "").replace("\r\n", "\n") or None, r.boxes, r.category))
     whole = [("2025-05-01", '에어캡\n"롤", 50cm', "1,200", None), ("2025-05-02", "테이프", None, None), ("2025-05-03", None, None, None)]
     assert got == {"u.csv": whole, "plain.csv": whole, "c.csv": whole, "other.csv": [(None, "끈", None, "X")]}
+
+
+def test_promote_header_names_no_files_in_its_plan(spark):
+    rows = [(f"poll-{i}", n, *cells) for i in range(300) for n, cells in ((1, ("day", "a" if i % 2 else "b")), (2, (str(i), "x")))]
+    got = sheets.promote_header(spark.createDataFrame(rows, "src_file string, row_no bigint, field1 string, field2 string").repartition(3))
+    assert "poll-" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.src_file, r.day, r.a, r.b) for r in got.collect()) == sorted(
+        (f"poll-{i}", str(i), "x" if i % 2 else None, None if i % 2 else "x") for i in range(300))
