@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.versioned import add_version, read_version, version_path, versions
+from ..sources.versioned import add_version, read_version, version_path, versions, write_version
 
 ROW_KEY = ["pulled_at", "src_file", "row_no"]
 
@@ -45,6 +45,25 @@ def newest_complete_pull(staged: DataFrame, manifest: DataFrame) -> datetime | N
     return whole.where("whole").agg(F.max("pulled_at")).first()[0]
 
 
+def read_versions(spark: SparkSession, root: str, chosen: list[int]) -> DataFrame:
+    """The chosen versions of a table, with their number in ``v``."""
+    return spark.read.option("basePath", root).parquet(*[version_path(root, v) for v in chosen])
+
+
+def arrived_pulls(spark: SparkSession, staging: str, counts: str, chosen: list[int], manifest: DataFrame) -> list[datetime]:
+    """Pulls with at least as many rows in the chosen batches as the manifest asks for, repeated rows included.
+
+    Each batch is counted once and its counts are kept, so the staged rows are not read again for every batch.
+    """
+    for v in sorted(set(chosen) - set(versions(spark, counts))):
+        write_version(read_version(spark, staging, v).groupBy("pulled_at", "src_file").agg(F.count("*").alias("n")), counts, v)
+    here = read_versions(spark, counts, chosen).groupBy("pulled_at", "src_file").agg(F.sum("n").alias("_here"))
+    due = manifest.groupBy("pulled_at", "src_file").agg(F.max("n_rows").alias("n_rows"))
+    whole = due.join(here, ["pulled_at", "src_file"], "left").groupBy("pulled_at").agg(
+        F.min(F.coalesce(F.col("_here") >= F.col("n_rows"), F.lit(False))).alias("whole"))
+    return [r.pulled_at for r in whole.where("whole").select("pulled_at").collect()]
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, manifest_dir: str, root: str, publish: Callable[[DataFrame, str], None]) -> None:
     """Stage a batch, and publish the newest pull that it completes.
 
@@ -55,12 +74,14 @@ def apply_batch(spark: SparkSession, batch: DataFrame, manifest_dir: str, root:
     add_version(batch, staging)
     status = read_version(spark, f"{root}/refresh_status")
     done = status.first() if status is not None else None
-    paths = [version_path(staging, v) for v in versions(spark, staging) if not done or v >= done.first_open]
-    staged = spark.read.option("basePath", staging).parquet(*paths)
+    chosen = [v for v in versions(spark, staging) if not done or v >= done.first_open]
+    staged = read_versions(spark, staging, chosen)
     manifest = spark.read.parquet(manifest_dir)
     if done:
         staged, manifest = (x.where(F.col("pulled_at") > moment(done.pull)) for x in (staged, manifest))
-    pull = newest_complete_pull(staged, manifest)
+    pull = None
+    for at in sorted(arrived_pulls(spark, staging, f"{root}/staged_counts", chosen, manifest), reverse=True):
+        pull = pull or newest_complete_pull(*(x.where(F.col("pulled_at") == moment(at)) for x in (staged, manifest)))
     if pull is None:
         return
     publish(staged.where(F.col("pulled_at") == moment(pull)).drop("v").dropDuplicates(ROW_KEY), root)

@@ -122,3 +122,14 @@ def test_store_insights_adds_only_new_days(spark):
     once = reports.store_insights(notes, new, dt.datetime(2025, 5, 3))
     twice = reports.store_insights(once, new, dt.datetime(2025, 5, 4))
     assert once.count() == 2 and twice.count() == 2
+
+
+def test_staged_rows_are_compared_only_once_a_pull_may_be_complete(spark, run_dir, monkeypatch):
+    landing, manifest, state, ckpt = (os.path.join(run_dir, x) for x in ("landing", "manifest", "state", "ckpt"))
+    rows = ship_rows(spark, [("2025-06-01", f"item {i}", "c", "1", "1", "1") for i in range(40)])
+    complete_pulls.pull_manifest(rows).write.parquet(manifest)
+    rows.repartition(5).write.parquet(landing)
+    calls, compare = [], complete_pulls.newest_complete_pull
+    monkeypatch.setattr(complete_pulls, "newest_complete_pull", lambda *a: calls.append(1) or compare(*a))
+    snapshots.start_snapshot_stream(spark, landing, manifest, state, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    assert [r.boxes for r in snapshots.daily_totals_state(spark, state).collect()] == [40.0] and len(calls) == 1
