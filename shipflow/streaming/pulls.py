@@ -18,8 +18,7 @@ from .snapshots import SHIP_ROWS_SCHEMA
 def apply_batch(spark: SparkSession, batch: DataFrame, table_dir: str) -> None:
     state = read_version(spark, table_dir)
     if state is None:
-        merged = sync.last_in_source_order(sync.parse_shipment_cells(batch), sync.SHIPMENT_KEY,
-                                           sync.SHIPMENT_VALUES, keep_order=True)
+        merged = sync.last_shipments(sync.parse_shipment_cells(batch), keep_order=True)
     else:
         merged = sync.upsert_into(state, batch)
     add_version(merged.select(*sync.SHIPMENT_COLUMNS, *sync.ORDER_COLS), table_dir)

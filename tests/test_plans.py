@@ -106,3 +106,10 @@ def test_quartiles_with_one_very_common_value(spark):
         want = np.percentile(table[column].dropna(), [25, 50, 75])
         assert [got[column, q] for q in ("p25", "p50", "p75")] == pytest.approx(want)
     assert not [k for k in got if k[0] == "c"]
+
+
+def test_shipment_rows_are_shuffled_once_and_not_sorted_before(spark, small_dir):
+    rows = read_table(spark, small_dir, "ship_rows")
+    for job in (sync.upsert_all_pulls,):
+        tables, _, splits = _plan(job(rows)).partition("Exchange hashpartitioning(ship_date")
+        assert "SortAggregate" in tables and "SortAggregate" not in splits and "hashpartitioning(ship_date" not in splits
