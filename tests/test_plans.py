@@ -110,6 +110,6 @@ def test_quartiles_with_one_very_common_value(spark):
 
 def test_shipment_rows_are_shuffled_once_and_not_sorted_before(spark, small_dir):
     rows = read_table(spark, small_dir, "ship_rows")
-    for job in (sync.upsert_all_pulls,):
+    for job in (sync.upsert_all_pulls, sync.shipment_change_log):
         tables, _, splits = _plan(job(rows)).partition("Exchange hashpartitioning(ship_date")
         assert "SortAggregate" in tables and "SortAggregate" not in splits and "hashpartitioning(ship_date" not in splits
