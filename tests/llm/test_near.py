@@ -127,6 +127,19 @@ def dropped_of_pairs(spark, pairs):
     return len(gone)
 
 
+def test_lines_around_a_common_passage_need_few_exact_comparisons(spark, monkeypatch):
+    """Lines made up for the test: all share a passage, and most pairs lie just below the threshold."""
+    rng, counts, verified = random.Random(6), [], fuzzy_lines.verified
+    text = lambda size: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+    common = text(370)
+    docs = spark.createDataFrame([(i, common + text(rng.randrange(10, 120))) for i in range(600)], "doc_id bigint, text string")
+    monkeypatch.setattr(fuzzy_lines, "verified", lambda pairs, *rest: counts.append(pairs.count()) or verified(pairs, *rest))
+    found = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_similar_lines(docs).collect()}
+    stay, _ = kept_lines([tuple(r) for r in docs.collect()])
+    assert sum(x != "" for x in found.values()) == sum(map(len, stay.values()))
+    assert sum(counts) < 600 * 20, counts
+
+
 def test_lines_that_repeat_one_passage_from_different_starts(spark):
     rng = random.Random(3)
     pairs = []
