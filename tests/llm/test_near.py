@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shipflow.llm import fuzzy_lines, near_documents
-from shipflow.llm.common import connected
+from shipflow.llm.common import connected, shared_root
 
 
 def components(size, pairs):
@@ -140,6 +140,16 @@ def test_lines_around_a_common_passage_need_few_exact_comparisons(spark, monkeyp
     assert sum(counts) < 600 * 20, counts
 
 
+def test_bands_of_lines_are_made_in_one_shuffle_and_not_kept(spark):
+    docs = spark.createDataFrame([(i, f"a line of some length, number {i}") for i in range(20)], "id bigint, text string")
+    bands = fuzzy_lines.band_keys(docs.selectExpr("id line_id", "text line"))
+    assert bands._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    folders = lambda: {f for f in os.listdir(shared_root(spark).removeprefix("file:")) if f.startswith(("line-bands", "line-leaders"))}
+    before = folders()
+    assert fuzzy_lines.drop_similar_lines(docs.selectExpr("id doc_id", "text")).count() == 20
+    assert folders() == before
+
+
 def test_lines_that_repeat_one_passage_from_different_starts(spark):
     rng = random.Random(3)
     pairs = []
