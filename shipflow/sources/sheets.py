@@ -68,7 +68,8 @@ def read_sheet(spark: SparkSession, path: str, headers: dict[str, str] | None =
         rows = (spark.read.schema(cells).option("header", True).option("multiLine", True).option("escape", '"')
                      .option("encoding", "UTF-8" if utf8 else "ISO-8859-1").csv(path)
                      .select("*", F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("row_id")))
-        rows = rows.join(files.where(F.col("utf8") == utf8).select("src_file", "header"), "src_file")
+        # a row for each file is sent to all tasks; dealing the cells by file would give all rows of a file to one task
+        rows = rows.join(F.broadcast(files.where(F.col("utf8") == utf8).select("src_file", "header")), "src_file")
 
         def cell(name: str) -> Column:
             at = [F.when(F.col("header") == header, F.col(f"_c{found.index(name)}")) for header, found in mine if name in found]

@@ -28,6 +28,19 @@ def test_mixed_encodings_decode_per_file(spark, run_dir):
     assert sorted((r.ship_date, r.item) for r in got) == [("2025-05-01", "에어캡 롤")] * 2
 
 
+def test_cells_are_not_dealt_by_file(spark, run_dir):
+    """All rows of a large file would meet in one task."""
+    with open(os.path.join(run_dir, "u.csv"), "w", encoding="utf-8") as fh:
+        fh.write("일자,품목\n2025-05-01,A\n")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sheets.read_sheet(spark, run_dir, SHIPMENT_HEADERS)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_promote_header_only_for_generic_names(spark):
     df = spark.createDataFrame([("f", 1, "날짜", "0"), ("f", 2, "2025-06-29", "5")],
                                "src_file string, row_no bigint, field1 string, field2 string")
