@@ -140,6 +140,18 @@ def test_lines_around_a_common_passage_need_few_exact_comparisons(spark, monkeyp
     assert sum(counts) < 600 * 20, counts
 
 
+def test_first_comparisons_grow_with_a_group_and_not_with_its_square(spark):
+    """All lines may be similar by their sketches, and none is linked yet."""
+    words = [f"0L w{i}" for i in range(fuzzy_lines.WORDS)]
+    for size in (500, 4000):
+        lines = spark.range(size).withColumnRenamed("id", "line_id")
+        held = lines.selectExpr("1L key", "line_id", "line_id component", f"{size}L n", "true failed")
+        most = fuzzy_lines.PASSES[0]
+        pairs = fuzzy_lines.open_pairs(held, lines.selectExpr("line_id", "100L size", *words), most, 0.8).count()
+        assert 0 < pairs < 2 * most * size
+    assert fuzzy_lines.PASSES[-1] is None
+
+
 def test_bands_of_lines_are_made_in_one_shuffle_and_not_kept(spark):
     docs = spark.createDataFrame([(i, f"a line of some length, number {i}") for i in range(20)], "id bigint, text string")
     bands = fuzzy_lines.band_keys(docs.selectExpr("id line_id", "text line"))
