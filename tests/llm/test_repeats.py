@@ -5,9 +5,10 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from shipflow.llm import jobs, passages, suffixes
+from shipflow.llm import anchors, jobs, passages, suffixes
 
 
 def texts_with_repeats():
@@ -87,6 +88,32 @@ def repeated_bytes(docs, length=400):
         yield d, len(b), sum(gone), spans, hashlib.sha256(bytes(x for x, g in zip(b, gone) if not g)).hexdigest()
 
 
+def test_anchors_of_joined_texts():
+    """Each window's anchor is its first smallest hash, and no window lies across two texts."""
+    texts = [t.encode() for t in ["ab" * 60, "", "x" * 99, "x" * 100, "y" * 130, "".join(chr(97 + i * i % 23) for i in range(700))]]
+    got = {(of, w): (seed, at) for of, seed, at, first, last in zip(*(x.tolist() for x in anchors.joined_anchor_runs(texts, 100, 50)))
+           for w in range(first, last + 1)}
+    want = {}
+    for of, text in enumerate(texts):
+        hashes = anchors.run_hashes(np.frombuffer(text, dtype=np.uint8), 50).tolist()
+        for w in range(len(text) - 99):
+            seed = min(hashes[w:w + 51])
+            want[of, w] = seed, hashes.index(seed, w)
+    assert got == want
+
+
+def test_members_of_a_small_group_are_compared_few_times():
+    class Counted(bytes):
+        def __getitem__(self, at):
+            cuts.append(at)
+            return bytes.__getitem__(self, at)
+
+    cuts, head = [], suffixes.HEAD
+    group = [(0, Counted(b"a" * 50 + b"c" * 150), 100, 1, 0), (head + 300, Counted(b"b" * 50 + b"c" * 150), 100, 2, 0)]
+    assert list(suffixes.repeated_in_group(group, 400)) == [(1, 0, 50 << 32 | 500), (2, 0, 50 << 32 | 500)]
+    assert len(cuts) < 20
+
+
 def test_repeated_bytes_of_odd_texts(spark):
     texts = texts_with_repeats()
     got = suffixes.remove_repeated_bytes(documents(spark, texts), length=100).collect()
