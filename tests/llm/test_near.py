@@ -152,6 +152,16 @@ def test_first_comparisons_grow_with_a_group_and_not_with_its_square(spark):
     assert fuzzy_lines.PASSES[-1] is None
 
 
+def test_later_passes_compare_only_new_pairs(spark):
+    lines = spark.range(90).withColumnRenamed("id", "line_id")
+    held = lines.selectExpr("1L key", "line_id", "line_id component", "90L n", "line_id % 3 > 0 failed")
+    sketched = lines.selectExpr("line_id", "100L size", *[f"0L w{i}" for i in range(fuzzy_lines.WORDS)])
+    passes = fuzzy_lines.PASSES
+    found = [tuple(r) for done, most in zip((0, *passes), passes)
+             for r in fuzzy_lines.open_pairs(held, sketched, most, 0.8, done).collect()]
+    assert sorted(found) == [(a, b) for a in range(90) for b in range(a + 1, 90) if a % 3 or b % 3]
+
+
 def test_bands_of_lines_are_made_in_one_shuffle_and_not_kept(spark):
     docs = spark.createDataFrame([(i, f"a line of some length, number {i}") for i in range(20)], "id bigint, text string")
     bands = fuzzy_lines.band_keys(docs.selectExpr("id line_id", "text line"))
